@@ -167,39 +167,54 @@ def gaussian_weights(sigma: float = SIGMA, truncate: float = 4.0) -> list[float]
     return [w / total for w in raw]
 
 
-def _reflect_targets(index: F.Column, n: int, weights: list[float]) -> F.Column:
-    """For a source cell, every (target, weight) it contributes to along one axis.
-
-    The smoothed value at i sums w(k) * v(r(i + k)), where r reflects an index
-    into 0..n-1 (k < 0 maps to -k - 1, k >= n to 2n - 1 - k). Inverting r, a
-    source s reaches i = s - k, i = -s - 1 - k and i = 2n - 1 - s - k, kept
-    when inside the grid. Requires a radius smaller than n.
+def reflect_index(t: int, n: int) -> int:
+    """Reflect an index into 0..n-1: t < 0 maps to -t - 1, t >= n to 2n - 1 - t."""
+    if t < 0:
+        return -t - 1
+    if t >= n:
+        return 2 * n - 1 - t
+    return t
+
+
+def kernel_table(spark, n: int, weights: list[float]) -> DataFrame:
+    """(source, target, weight) of a 1-D convolution with reflected borders.
+
+    smoothed(i) = sum over k of w(k) * v(r(i + k)), so source r(i + k) feeds
+    target i with weight w(k). Entries with the same (source, target) are
+    summed. The table has at most n x len(weights) rows: its size depends on
+    the grid geometry only, never on the data.
     """
     radius = (len(weights) - 1) // 2
     if radius >= n:
         raise ValueError("smoothing radius must be smaller than the grid size")
-    entries = []
-    for k, w in zip(range(-radius, radius + 1), weights):
-        for target in (index - k, -index - 1 - k, 2 * n - 1 - index - k):
-            entries.append(F.struct(target.alias("t"), F.lit(w).alias("w")))
-    return F.filter(F.array(*entries), lambda e: (e["t"] >= 0) & (e["t"] < n))
+    entries: dict[tuple[int, int], float] = {}
+    for target in range(n):
+        for k, w in zip(range(-radius, radius + 1), weights):
+            key = (reflect_index(target + k, n), target)
+            entries[key] = entries.get(key, 0.0) + w
+    rows = [(src, dst, w) for (src, dst), w in sorted(entries.items())]
+    return spark.createDataFrame(rows, "src int, dst int, w double")
 
 
 def _smooth_axis(grid: DataFrame, keys: list[str], axis: str, other: str, n: int, weights: list[float]) -> DataFrame:
-    spread = grid.select(
-        *keys, other, "v", F.explode(_reflect_targets(F.col(axis), n, weights)).alias("c")
-    )
-    return spread.groupBy(*keys, F.col("c.t").alias(axis), other).agg(
-        F.sum(F.col("v") * F.col("c.w")).alias("v")
+    """Convolve every grid line along `axis`: a join with the kernel table and a sum.
+
+    The kernel table is broadcast; its size is fixed by the grid geometry
+    (n x 13 rows at most), so the join needs no shuffle of the grid.
+    """
+    kernel = F.broadcast(kernel_table(grid.sparkSession, n, weights))
+    spread = grid.join(kernel, grid[axis] == kernel["src"])
+    return spread.groupBy(*keys, other, F.col("dst").alias(axis)).agg(
+        F.sum(F.col("v") * F.col("w")).alias("v")
     )
 
 
 def smooth_shot_rate(excess: DataFrame, sigma: float = SIGMA, cell: float = CELL) -> DataFrame:
     """Gaussian smoothing of each (season, team) excess grid with reflected borders.
 
-    Separable: one pass per axis. Each cell is spread to the cells it weighs
-    into (an explode), then summed per target cell (an aggregate). No join,
-    and no task ever needs more than one grid's cells.
+    Separable: one pass per axis, each a broadcast join with a fixed-size
+    kernel table and a grouped sum per target cell. The work and the shuffle
+    grow with the number of grids only.
     """
     n_lat, n_depth = grid_shape(cell)
     weights = gaussian_weights(sigma)

@@ -461,3 +461,107 @@ def team_shot_map(spark: SparkSession, source_dir: str) -> DataFrame:
         "season", "team", "lat_bin", "depth_bin", "team_rate", "league_rate", "excess",
         "smoothed", "normalized", "band",
     )
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_game_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Game fetches ingested as a stream; the games table once the feed is consumed."""
+    from rinkframe.streaming import feeds as streams
+
+    ctx = FeedContext(spark, source_dir)
+    _await(streams.stream_game_ingest(spark, source_dir, ctx.store))
+    return spark.read.parquet(streams.stream_games_path(ctx.store)).select(
+        "game_id", "season", "game_type", "fetched_at", "game_state", "n_plays"
+    )
+
+
+def stream_player_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile fetches upserted as a stream; the players table once consumed."""
+    from rinkframe.streaming import feeds as streams
+
+    ctx = FeedContext(spark, source_dir)
+    stream_store = f"{ctx.store}/stream"
+    _await(streams.stream_player_dimension(spark, source_dir, stream_store))
+    return player_store.read_players(spark, stream_store)
+
+
+def stream_shot_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shots kept current as game fetches stream in; the shot table once consumed."""
+    from rinkframe.streaming import feeds as streams
+
+    ctx = FeedContext(spark, source_dir)
+    players = ctx.checkpointed(ctx.players)
+    _await(streams.stream_shot_table(spark, source_dir, ctx.store, players))
+    return shot_ops.read_shots(spark, f"{ctx.store}/stream")
+
+
+def live_game_scoreboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each game's latest state, score and shots from the stream of snapshots."""
+    from rinkframe.streaming import feeds as streams
+
+    ctx = FeedContext(spark, source_dir)
+    _await(streams.live_game_scoreboard(spark, source_dir, ctx.store))
+    return spark.read.parquet(streams.scoreboard_path(ctx.store)).select(
+        "game_id", "game_state", "home_score", "away_score", "home_sog", "away_sog", "n_plays",
+        "snapshots", "first_fetched_at", "last_fetched_at",
+    )
+
+
+# ----------------------------------------------------------------- refresh
+
+
+def refresh_season_outputs(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] = ALL_SEASONS
+) -> DataFrame:
+    """The whole flow for the listed seasons: games, shots, players and analyses.
+
+    Writes games, shots and players, then the season analyses, rewriting only
+    the listed seasons' partitions; rerunning with the same input rewrites the
+    same content. Returns one row per (output, season) with its row count.
+    """
+    ctx = FeedContext(spark, source_dir)
+    wanted = [int(s) for s in seasons]
+    feed = ctx.game_feed.where(F.col("season").isin(wanted))
+    game_store.ingest_game_documents(spark, feed, ctx.store)
+    games = game_store.read_stored_games(spark, ctx.store, wanted)
+    players = player_store.write_player_dimension(spark, ctx.player_feed, ctx.store)
+    shots = shot_ops.build_shot_table(play_ops.explode_plays(games), players)
+    shot_ops.write_shots(spark, shots, games, ctx.store)
+    stored_shots = shot_ops.read_shots(spark, ctx.store, wanted)
+
+    analyses = {
+        "goal_rate_by_distance_bin": scoring.goal_rate_by_distance_bin(stored_shots),
+        "shot_type_summary": scoring.shot_type_summary(stored_shots),
+        "goal_rate_by_type_distance": scoring.goal_rate_by_type_distance(stored_shots),
+    }
+    half = ctx.checkpointed(spatial.attacking_half_shots(stored_shots))
+    analyses["team_shot_map"] = spatial.team_shot_map(half)
+    for name, df in analyses.items():
+        overwrite_partitions(df, f"{ctx.store}/{name}", ["season"])
+
+    season_list = spark.createDataFrame([(s,) for s in wanted], "season int")
+    counted = [
+        ("games", games),
+        ("shots", stored_shots),
+        *[(name, spark.read.parquet(f"{ctx.store}/{name}").where(F.col("season").isin(wanted)))
+          for name in analyses],
+    ]
+    per_season = None
+    for name, df in counted:
+        counts = df.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
+        rows = season_list.join(counts, "season", "left").select(
+            F.lit(name).alias("output"), "season", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+        )
+        per_season = rows if per_season is None else per_season.unionByName(rows)
+    player_rows = player_store.read_players(spark, ctx.store).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("players").alias("output"), F.lit(None).cast("int").alias("season"), "rows"
+    )
+    return per_season.unionByName(player_rows)
