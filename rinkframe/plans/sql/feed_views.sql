@@ -50,18 +50,23 @@ players AS (
     ON v.player_id = x.player_id AND v.fetched_at = x.m
 ),
 raw_plays AS (
-  SELECT g.season, g.game_type, g.game_id, g.body,
-         unnest(CAST(json_extract(g.body, '$.plays') AS JSON[])) AS p,
-         CAST(generate_subscripts(CAST(json_extract(g.body, '$.plays') AS JSON[]), 1) - 1 AS INTEGER) AS play_idx
+  SELECT g.season, g.game_type, g.game_id,
+         CAST(json_extract(g.body, '$.homeTeam.id') AS BIGINT) AS home_team_id,
+         CAST(json_extract(g.body, '$.awayTeam.id') AS BIGINT) AS away_team_id,
+         json_extract_string(g.body, '$.homeTeam.name.default') AS home_team,
+         json_extract_string(g.body, '$.awayTeam.name.default') AS away_team,
+         CAST(json_extract(g.body, '$.plays') AS JSON[]) AS play_list
   FROM games g
   WHERE json_type(g.body, '$.plays') = 'ARRAY'
 ),
+play_rows AS (
+  SELECT season, game_type, game_id, home_team_id, away_team_id, home_team, away_team,
+         unnest(play_list) AS p,
+         CAST(generate_subscripts(play_list, 1) - 1 AS INTEGER) AS play_idx
+  FROM raw_plays
+),
 plays AS (
-  SELECT season, game_type, game_id, play_idx,
-         CAST(json_extract(body, '$.homeTeam.id') AS BIGINT) AS home_team_id,
-         CAST(json_extract(body, '$.awayTeam.id') AS BIGINT) AS away_team_id,
-         json_extract_string(body, '$.homeTeam.name.default') AS home_team,
-         json_extract_string(body, '$.awayTeam.name.default') AS away_team,
+  SELECT season, game_type, game_id, play_idx, home_team_id, away_team_id, home_team, away_team,
          CAST(json_extract(p, '$.eventId') AS BIGINT) AS event_id,
          CAST(json_extract(p, '$.sortOrder') AS INTEGER) AS sort_order,
          json_extract_string(p, '$.timeInPeriod') AS time_in_period,
@@ -75,7 +80,7 @@ plays AS (
          coalesce(CAST(json_extract(p, '$.details.shootingPlayerId') AS BIGINT),
                   CAST(json_extract(p, '$.details.scoringPlayerId') AS BIGINT)) AS shooter_id,
          CAST(json_extract(p, '$.details.goalieInNetId') AS BIGINT) AS goalie_id
-  FROM raw_plays
+  FROM play_rows
 ),
 team_shots AS (
   SELECT *,

@@ -85,7 +85,10 @@ def current_games(feed: DataFrame, validated: DataFrame | None = None) -> DataFr
         (candidates["game_id"] == latest["game_id"]) & (candidates["fetched_at"] == latest["_latest"]),
         "inner",
     ).select(candidates["*"], latest["fetch_count"])
-    deduped = chosen.dropDuplicates(["game_id"])
+    # Only the latest fetch time of each game survives the join, so deduplicating
+    # on (game_id, fetched_at) is deduplicating on game_id; keyed this way it
+    # reuses the join's partitioning instead of shuffling the bodies again.
+    deduped = chosen.dropDuplicates(["game_id", "fetched_at"])
     # State and play count come from the chosen body itself, parsed narrowly.
     light = F.from_json("body", schemas.GAME_STATE)
     return deduped.select(
