@@ -56,6 +56,24 @@ def test_later_valid_fetch_replaces_and_invalid_never_does(spark, fresh_store):
     assert len(current) == 1 and current[0]["n_plays"] == 3 and current[0]["fetch_count"] == 4
 
 
+def test_validation_edge_bodies(spark):
+    # made-up bodies for the test: padded, trailing text, string id, wrong id, non-array plays
+    doc = '{"id": 20160200001, "plays": []}'
+    bodies = [
+        ("  \n" + doc + "\n ", "valid", True, 0),
+        (doc + " trailing", "invalid", None, None),
+        ('{"id": "20160200001", "plays": []}', "invalid", None, None),
+        ('{"id": 20160200002, "plays": []}', "invalid", None, None),
+        ('{"ID": 20160200001}', "invalid", None, None),
+        ('{"id": 20160200001, "plays": 5}', "valid", False, None),
+        ('{"id": 20160200001}', "valid", False, None),
+        ("[" + doc + "]", "invalid", None, None),
+    ]
+    rows = [golden.feed_row(None, body=b, at=dt.datetime(2024, 1, 1, 0, i)) for i, (b, *_rest) in enumerate(bodies)]
+    got = game_store.validate_game_feed(spark.createDataFrame(rows, schemas.GAME_FEED)).orderBy("fetched_at").collect()
+    assert [(r["verdict"], r["has_plays"], r["n_plays"]) for r in got] == [tuple(b[1:]) for b in bodies]
+
+
 def test_rewritten_game_gets_exactly_its_new_shots(spark, fresh_store):
     players = build_player_dimension(spark.createDataFrame(golden.player_rows(), schemas.PLAYER_FEED))
     other = golden.game_document(game_id=20160200002)
