@@ -27,16 +27,22 @@ ALL_SEASONS = tuple(range(2016, 2024))
 
 
 def validate_game_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Verdict per fetched game row; rows that are not valid go to quarantine."""
+    """Verdict per fetched game row; rows that are not valid go to quarantine.
+
+    Bodies are parsed once: the verdicts are kept as a narrow checkpoint, and
+    the quarantine picks its bodies up from the raw feed by key.
+    """
     ctx = FeedContext(spark, source_dir)
-    verdicts = ctx.validated.select(
-        "file_name", "game_id", "season", "fetched_at", "status", "verdict", "has_plays", "n_plays"
-    )
-    bad = ctx.validated.where(F.col("verdict") != game_store.VALID).select(
+    narrow = game_store.verdicts(ctx.game_feed)
+    bad = [
+        game_store.rows_with_verdict(ctx.game_feed, narrow, v)
+        for v in (game_store.INVALID, game_store.NOT_FOUND, game_store.FAILED)
+    ]
+    quarantine = bad[0].unionByName(bad[1]).unionByName(bad[2]).select(
         "file_name", "game_id", "season", "fetched_at", "status", "verdict", "body"
     )
-    overwrite_partitions(bad, f"{ctx.store}/feed_quarantine", ["season"])
-    return verdicts
+    overwrite_partitions(quarantine, f"{ctx.store}/feed_quarantine", ["season"])
+    return narrow
 
 
 def ingest_game_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,32 +103,38 @@ def missing_players(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_fetch_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fetch outcomes per season: requests, verdict counts, repeats and games stored."""
+    """Fetch outcomes per season: requests, verdict counts, repeats and games stored.
+
+    One pass over the feed: rows are counted per (season, game) with every
+    verdict counter at once, then rolled up per season. A game counts as
+    stored in the season of its latest valid fetch.
+    """
     ctx = FeedContext(spark, source_dir)
-    v = ctx.validated
-    per_game = v.groupBy("season", "game_id").agg(
-        F.count_if(F.col("verdict") == game_store.VALID).alias("_valid_rows")
+    verdict = F.col("verdict")
+    per_game = ctx.validated.groupBy("season", "game_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(verdict == game_store.VALID).alias("valid"),
+        F.count_if(verdict == game_store.INVALID).alias("invalid"),
+        F.count_if(verdict == game_store.NOT_FOUND).alias("not_found"),
+        F.count_if(verdict == game_store.FAILED).alias("failed"),
+        F.max(F.when(verdict == game_store.VALID, F.col("fetched_at"))).alias("_latest_valid"),
     )
-    game_level = per_game.groupBy("season").agg(
-        F.count(F.lit(1)).alias("distinct_games"),
-        F.count_if(F.col("_valid_rows") >= 2).alias("refetched_games"),
+    stored = (
+        per_game.where(F.col("_latest_valid").isNotNull())
+        .groupBy("game_id")
+        .agg(F.max_by("season", "_latest_valid").alias("season"))
+        .groupBy("season")
+        .agg(F.count(F.lit(1)).alias("stored_games"))
     )
-    rows = v.groupBy("season").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.count_if(F.col("verdict") == game_store.VALID).alias("valid"),
-        F.count_if(F.col("verdict") == game_store.INVALID).alias("invalid"),
-        F.count_if(F.col("verdict") == game_store.NOT_FOUND).alias("not_found"),
-        F.count_if(F.col("verdict") == game_store.FAILED).alias("failed"),
+    seasons = per_game.groupBy("season").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("fetches", "valid", "invalid", "not_found", "failed")],
+        F.count(F.lit(1)).alias("distinct_games"),
+        F.count_if(F.col("valid") >= 2).alias("refetched_games"),
     )
-    stored = ctx.games.groupBy("season").agg(F.count(F.lit(1)).alias("stored_games"))
-    return (
-        rows.join(game_level, "season")
-        .join(stored, "season", "left")
-        .select(
-            "season", "fetches", "valid", "invalid", "not_found", "failed", "distinct_games",
-            F.coalesce("stored_games", F.lit(0)).cast("bigint").alias("stored_games"),
-            "refetched_games",
-        )
+    return seasons.join(stored, "season", "left").select(
+        "season", "fetches", "valid", "invalid", "not_found", "failed", "distinct_games",
+        F.coalesce("stored_games", F.lit(0)).cast("bigint").alias("stored_games"),
+        "refetched_games",
     )
 
 

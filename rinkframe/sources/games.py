@@ -159,9 +159,35 @@ def _stored_or_empty(spark: SparkSession, store: str) -> DataFrame:
     return spark.createDataFrame([], schemas.GAMES)
 
 
+VERDICT_COLUMNS = ["file_name", "game_id", "season", "fetched_at", "status", "verdict", "has_plays", "n_plays"]
+
+
+def verdicts(feed: DataFrame) -> DataFrame:
+    """The verdict of every feed row without its body, parsed once and checkpointed.
+
+    Jobs that need verdicts several times (statistics, quarantine, current
+    games) read this narrow table instead of parsing every body again.
+    """
+    from rinkframe.session import checkpoint_dir
+
+    checkpoint_dir(feed.sparkSession)
+    return validate_game_feed(feed).select(VERDICT_COLUMNS).checkpoint(eager=True)
+
+
+def rows_with_verdict(feed: DataFrame, narrow: DataFrame, verdict: str) -> DataFrame:
+    """Raw feed rows, bodies included, whose verdict is `verdict`.
+
+    Feed rows equal in (game_id, fetched_at) are copies, so joining the raw
+    feed with the distinct keys of those verdicts returns each copy once.
+    """
+    keys = narrow.where(F.col("verdict") == verdict).select("game_id", "fetched_at").distinct()
+    return feed.join(keys, ["game_id", "fetched_at"], "left_semi").withColumn("verdict", F.lit(verdict))
+
+
 def ingest_game_documents(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
     """Land the current version of every fetched game in the games table.
 
+    Every body is parsed once for its verdict (kept as a narrow checkpoint).
     Invalid bodies go to the quarantine table. New candidates are merged with
     what is stored (latest valid fetch wins) and only the seasons they touch
     are rewritten, through dynamic partition overwrite. Rerunning on the same
@@ -170,15 +196,15 @@ def ingest_game_documents(spark: SparkSession, feed: DataFrame, store: str) -> D
     """
     from rinkframe.sources.storage import overwrite_partitions
 
-    validated = validate_game_feed(feed)
-    quarantine = validated.where(F.col("verdict") == INVALID).select(
+    narrow = verdicts(feed)
+    quarantine = rows_with_verdict(feed, narrow, INVALID).select(
         "file_name", "game_id", "season", "fetched_at", "status", "verdict", "body"
     )
     overwrite_partitions(quarantine, quarantine_path(store), ["season"])
 
-    fresh = current_games(feed, validated)
+    fresh = current_games(feed, narrow)
     merged = merge_latest(_stored_or_empty(spark, store), fresh)
-    seasons_touched = fresh.select("season").distinct()
+    seasons_touched = narrow.where(F.col("verdict") == VALID).select("season").distinct()
     to_write = merged.join(seasons_touched, "season", "left_semi")
     overwrite_partitions(to_write, games_path(store), ["season"], cut_lineage=True)
     return read_stored_games(spark, store)
