@@ -228,6 +228,13 @@ def smooth_shot_rate(excess: DataFrame, sigma: float = SIGMA, cell: float = CELL
 
 
 def normalize_shot_rate(smoothed: DataFrame, bands: int = BANDS) -> DataFrame:
+    """Normalised value and contour band of each smoothed cell (see `with_normalized`)."""
+    return with_normalized(smoothed, bands).select(
+        "season", "team", "lat_bin", "depth_bin", "normalized", "band"
+    )
+
+
+def with_normalized(smoothed: DataFrame, bands: int = BANDS) -> DataFrame:
     """Scale each grid by its largest absolute value into [-1, 1] and band it.
 
     Band b (0 .. bands-1) holds values in (edge b, edge b+1] of `bands + 1` even
@@ -242,30 +249,24 @@ def normalize_shot_rate(smoothed: DataFrame, bands: int = BANDS) -> DataFrame:
         F.col("normalized").isNotNull(),
         F.greatest(F.ceil((F.col("normalized") + 1.0) * half) - 1, F.lit(0)),
     )
-    return (
-        smoothed.withColumn("normalized", normalized)
-        .withColumn("band", band.cast("int"))
-        .select("season", "team", "lat_bin", "depth_bin", "normalized", "band")
-    )
+    return smoothed.withColumn("normalized", normalized).withColumn("band", band.cast("int"))
 
 
 def team_shot_map(half: DataFrame, cell: float = CELL, sigma: float = SIGMA) -> DataFrame:
     """Every team's map: rates, excess, smoothed and normalised values per cell.
 
-    The half-rink input is read several times; callers should pass it cut
-    from its lineage (checkpointed) so the feed is parsed once.
+    Computed as one chain: team and league rates are joined once, the excess
+    is smoothed and normalised, and the result is joined back to the rates by
+    cell. The half-rink input is read several times; callers should pass it
+    cut from its lineage (checkpointed) so the feed is parsed once.
     """
-    team = team_shot_rate(half, cell)
-    league = league_shot_rate(half, cell)
-    excess = excess_shot_rate(team, league)
-    smoothed = smooth_shot_rate(excess, sigma, cell)
-    normalized = normalize_shot_rate(smoothed)
     keys = ["season", "team", "lat_bin", "depth_bin"]
-    return (
-        team.withColumnRenamed("rate", "team_rate")
-        .join(league.withColumnRenamed("rate", "league_rate"), ["season", "lat_bin", "depth_bin"])
-        .join(excess, keys)
-        .join(smoothed, keys)
-        .join(normalized, keys)
-        .select(*keys, "team_rate", "league_rate", "excess", "smoothed", "normalized", "band")
+    team = team_shot_rate(half, cell).withColumnRenamed("rate", "team_rate")
+    league = league_shot_rate(half, cell).withColumnRenamed("rate", "league_rate")
+    rates = team.join(league, ["season", "lat_bin", "depth_bin"]).withColumn(
+        "excess", F.col("team_rate") - F.col("league_rate")
+    )
+    normalized = with_normalized(smooth_shot_rate(rates.select(*keys, "excess"), sigma, cell))
+    return rates.join(normalized, keys).select(
+        *keys, "team_rate", "league_rate", "excess", "smoothed", "normalized", "band"
     )

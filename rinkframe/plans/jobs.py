@@ -106,19 +106,20 @@ def feed_fetch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetch outcomes per season: requests, verdict counts, repeats and games stored.
 
     One pass over the feed: rows are counted per (season, game) with every
-    verdict counter at once, then rolled up per season. A game counts as
-    stored in the season of its latest valid fetch.
+    verdict counter at once, and that small table (checkpointed, so both
+    roll-ups read it without parsing again) is rolled up per season. A game
+    counts as stored in the season of its latest valid fetch.
     """
     ctx = FeedContext(spark, source_dir)
     verdict = F.col("verdict")
-    per_game = ctx.validated.groupBy("season", "game_id").agg(
+    per_game = ctx.checkpointed(ctx.validated.groupBy("season", "game_id").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(verdict == game_store.VALID).alias("valid"),
         F.count_if(verdict == game_store.INVALID).alias("invalid"),
         F.count_if(verdict == game_store.NOT_FOUND).alias("not_found"),
         F.count_if(verdict == game_store.FAILED).alias("failed"),
         F.max(F.when(verdict == game_store.VALID, F.col("fetched_at"))).alias("_latest_valid"),
-    )
+    ))
     stored = (
         per_game.where(F.col("_latest_valid").isNotNull())
         .groupBy("game_id")
