@@ -25,6 +25,12 @@ def game_type_of(game_id: Column | str) -> Column:
     return F.substring(col_or_name(game_id).cast("string"), 5, 2)
 
 
+def game_block_of(game_id: Column | str, size: int = 1000) -> Column:
+    """Block of `size` consecutive game ids; with 5-digit game numbers a block
+    never spans two seasons or game types."""
+    return F.floor(col_or_name(game_id) / size).cast("bigint")
+
+
 def looks_like_json_object(text: Column | str) -> Column:
     """True when the text, after JSON whitespace, starts with '{' and ends with '}'.
 

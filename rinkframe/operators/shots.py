@@ -11,6 +11,7 @@ from rinkframe import schemas
 from rinkframe.functions.columns import (
     distance_to_nearer_net,
     empty_net_flag,
+    game_block_of,
     game_type_of,
     strength_label,
 )
@@ -132,20 +133,23 @@ def write_shots(spark, shots: DataFrame, given_games: DataFrame, store: str) ->
 
     `given_games` lists the games of this run, shotless ones included, so a
     game whose new body has fewer shots loses the old ones. Only the
-    (season, game type) partitions those games live in are rewritten.
+    (season, game type, block of game ids) partitions those games live in are
+    rewritten, so an incremental run touches few files.
     """
     from rinkframe.sources.storage import overwrite_partitions, path_exists
 
-    keys = given_games.select("game_id", "season", "game_type")
+    block = game_block_of("game_id", schemas.GAME_BLOCK_SIZE).alias("game_block")
+    keys = given_games.select("game_id", "season", "game_type", block)
+    new_rows = shots.select(*schemas.SHOT_COLUMNS, block)
     if path_exists(spark, shots_path(store)):
-        touched = keys.select("season", "game_type").distinct()
+        touched = keys.select(*schemas.SHOT_PARTITIONS).distinct()
         kept = (
-            read_shots(spark, store)
-            .join(touched, ["season", "game_type"], "left_semi")
+            spark.read.schema(schemas.SHOTS).parquet(shots_path(store))
+            .join(touched, schemas.SHOT_PARTITIONS, "left_semi")
             .join(keys.select("game_id"), "game_id", "left_anti")
+            .select(*schemas.SHOT_COLUMNS, "game_block")
         )
-        content = kept.unionByName(shots.select(*schemas.SHOT_COLUMNS))
-        cut = True
+        content, cut = kept.unionByName(new_rows), True
     else:
-        content, cut = shots.select(*schemas.SHOT_COLUMNS), False
-    overwrite_partitions(content, shots_path(store), ["season", "game_type"], cut_lineage=cut)
+        content, cut = new_rows, False
+    overwrite_partitions(content, shots_path(store), schemas.SHOT_PARTITIONS, cut_lineage=cut)

@@ -127,8 +127,15 @@ GAMES = _struct(
     ("fetch_count", T.LongType()),
     ("body", T.StringType()),
     ("season", T.IntegerType()),
+    ("game_block", T.LongType()),
 )
 
+# Stored game tables are partitioned by season and by block of 1,000
+# consecutive game ids, so an upsert rewrites only the blocks it touches.
+GAME_BLOCK_SIZE = 1000
+GAME_PARTITIONS = ["season", "game_block"]
+SHOT_PARTITIONS = ["season", "game_type", "game_block"]
+
 PLAYERS = _struct(
     ("player_id", T.LongType()),
     ("first_name", T.StringType()),
@@ -168,6 +175,7 @@ SHOTS = _struct(
     ("strength", T.StringType()),
     ("season", T.IntegerType()),
     ("game_type", T.StringType()),
+    ("game_block", T.LongType()),
 )
 
 # Header of the archive's per-game shot CSV files, in file order.

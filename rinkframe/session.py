@@ -15,6 +15,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.rinkframe.store"
+# Version of the stored-table layout; a new layout gets new folders instead of
+# mixing partition schemes with tables written by an older version.
+STORE_LAYOUT = 2
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -86,4 +89,4 @@ def store_for(spark: SparkSession, source_dir: str) -> str:
     source = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
     label = os.path.basename(source.rstrip("/")) or "root"
-    return f"{store_root(spark)}/{label}-{digest}"
+    return f"{store_root(spark)}/{label}-{digest}-v{STORE_LAYOUT}"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
-from rinkframe.functions.columns import game_type_of, looks_like_json_object
+from rinkframe.functions.columns import game_block_of, game_type_of, looks_like_json_object
 
 VALID, INVALID, NOT_FOUND, FAILED = "valid", "invalid", "not_found", "failed"
 
@@ -101,6 +101,7 @@ def current_games(feed: DataFrame, validated: DataFrame | None = None) -> DataFr
         F.coalesce(F.size(light["plays"]), F.lit(0)).cast("int").alias("n_plays"),
         "fetch_count",
         "body",
+        game_block_of("game_id", schemas.GAME_BLOCK_SIZE).alias("game_block"),
     )
 
 
@@ -189,8 +190,8 @@ def ingest_game_documents(spark: SparkSession, feed: DataFrame, store: str) -> D
 
     Every body is parsed once for its verdict (kept as a narrow checkpoint).
     Invalid bodies go to the quarantine table. New candidates are merged with
-    what is stored (latest valid fetch wins) and only the seasons they touch
-    are rewritten, through dynamic partition overwrite. Rerunning on the same
+    what is stored (latest valid fetch wins) and only the blocks of games they
+    touch are rewritten, through dynamic partition overwrite. Rerunning on the same
     input rewrites identical partitions; a run stopped mid-write leaves the old
     partitions in place and the next run completes them.
     """
@@ -204,12 +205,16 @@ def ingest_game_documents(spark: SparkSession, feed: DataFrame, store: str) -> D
 
     fresh = current_games(feed, narrow)
     merged = merge_latest(_stored_or_empty(spark, store), fresh)
-    seasons_touched = narrow.where(F.col("verdict") == VALID).select("season").distinct()
-    to_write = merged.join(seasons_touched, "season", "left_semi")
-    overwrite_partitions(to_write, games_path(store), ["season"], cut_lineage=True)
+    to_write = merged.join(touched_blocks(fresh), schemas.GAME_PARTITIONS, "left_semi")
+    overwrite_partitions(to_write, games_path(store), schemas.GAME_PARTITIONS, cut_lineage=True)
     return read_stored_games(spark, store)
 
 
+def touched_blocks(games: DataFrame) -> DataFrame:
+    """The (season, game_block) partitions that hold the given games."""
+    return games.select(*schemas.GAME_PARTITIONS).distinct()
+
+
 def merge_latest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Union two game tables, keeping per game the version with the latest fetch.
 

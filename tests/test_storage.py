@@ -147,3 +147,22 @@ def test_refresh_counts_match_outputs(spark, small_dir):
     shots_2016 = jobs.build_shot_table(spark, small_dir).where(F.col("season") == 2016).count()
     assert rows[("shots", 2016)] == shots_2016
     assert rows[("players", None)] == jobs.build_player_dimension(spark, small_dir).count()
+
+
+def test_upsert_rewrites_only_touched_blocks(spark, fresh_store):
+    import glob
+    import os
+
+    first = [golden.feed_row(golden.game_document(game_id=g), game_id=g) for g in (20160200001, 20160201500)]
+    game_store.ingest_game_documents(spark, spark.createDataFrame(first, schemas.GAME_FEED), fresh_store)
+
+    def files(block):
+        return sorted(glob.glob(os.path.join(game_store.games_path(fresh_store), "season=2016", f"game_block={block}", "*.parquet")))
+
+    untouched_before = files(20160201)
+    assert untouched_before and files(20160200)
+    later = golden.game_document(game_id=20160200001, shots=golden.SHOTS[:2], with_extras=False)
+    update = [golden.feed_row(later, game_id=20160200001, at=dt.datetime(2024, 8, 1))]
+    stored = game_store.ingest_game_documents(spark, spark.createDataFrame(update, schemas.GAME_FEED), fresh_store)
+    assert files(20160201) == untouched_before
+    assert {r["game_id"]: r["n_plays"] for r in stored.collect()} == {20160200001: 2, 20160201500: 13}
