@@ -1,2 +1 @@
-SELECT t.season, t.team, t.lat_bin, t.depth_bin, t.rate - l.rate AS excess
-FROM team_rate t JOIN league_rate l USING (season, lat_bin, depth_bin)
+SELECT season, team, lat_bin, depth_bin, excess FROM excess_grid

@@ -151,4 +151,81 @@ team_rate AS (
   CROSS JOIN grid_cells gc
   LEFT JOIN (SELECT season, team, lat_bin, depth_bin, count(*) AS n FROM cells GROUP BY ALL) c
     ON c.season = s.season AND c.team = s.team AND c.lat_bin = gc.lat_bin AND c.depth_bin = gc.depth_bin
+),
+kernel AS (
+  -- Gaussian weights, sigma 1.5, radius 6, normalised to sum 1
+  SELECT k, exp(-(k * k) / 4.5) / (SELECT sum(exp(-(m * m) / 4.5)) FROM range(-6, 7) r(m)) AS w
+  FROM range(-6, 7) r(k)
+),
+excess_grid AS (
+  SELECT t.season, t.team, t.lat_bin, t.depth_bin, t.rate - l.rate AS excess
+  FROM team_rate t JOIN league_rate l USING (season, lat_bin, depth_bin)
+),
+smooth_depth AS (
+  SELECT e.season, e.team, e.lat_bin, d.depth_bin, sum(kn.w * e.excess) AS v
+  FROM (SELECT DISTINCT depth_bin FROM grid_cells) d
+  CROSS JOIN kernel kn
+  JOIN excess_grid e
+    ON e.depth_bin = CASE WHEN d.depth_bin + kn.k < 0 THEN -(d.depth_bin + kn.k) - 1
+                          WHEN d.depth_bin + kn.k >= 50 THEN 99 - (d.depth_bin + kn.k)
+                          ELSE d.depth_bin + kn.k END
+  GROUP BY ALL
+),
+smoothed_grid AS (
+  SELECT s.season, s.team, l.lat_bin, s.depth_bin, sum(kn.w * s.v) AS smoothed
+  FROM (SELECT DISTINCT lat_bin FROM grid_cells) l
+  CROSS JOIN kernel kn
+  JOIN smooth_depth s
+    ON s.lat_bin = CASE WHEN l.lat_bin + kn.k < 0 THEN -(l.lat_bin + kn.k) - 1
+                        WHEN l.lat_bin + kn.k >= 42 THEN 83 - (l.lat_bin + kn.k)
+                        ELSE l.lat_bin + kn.k END
+  GROUP BY ALL
+),
+legacy_lines AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM legacy_shot_lines
+),
+legacy_fields AS (
+  SELECT file_name, line_no,
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                        lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) AS f
+  FROM legacy_lines
+  WHERE line_no > 1
+    AND file_name IN (SELECT file_name FROM legacy_lines
+                      WHERE line_no = 1
+                        AND line = 'ID,Sort Order,Time,Period,Event ID,Team,Type,Coordinates,Shooter ID,Goalie ID,Shot Type,Empty Net,Force Type,Home')
+),
+archive_rows AS (
+  SELECT file_name, line_no,
+         TRY_CAST(nullif(f[1], '') AS BIGINT) AS game_id,
+         TRY_CAST(nullif(f[2], '') AS INTEGER) AS sort_order,
+         nullif(f[3], '') AS time_in_period,
+         TRY_CAST(nullif(f[4], '') AS INTEGER) AS period,
+         TRY_CAST(nullif(f[5], '') AS BIGINT) AS event_id,
+         nullif(f[6], '') AS team,
+         nullif(f[7], '') AS event_type,
+         CASE WHEN regexp_matches(trim(f[8]), '^\(([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)), ?([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$')
+              THEN CAST(regexp_extract(trim(f[8]), '^\(([^,]*),', 1) AS DOUBLE) END AS x,
+         CASE WHEN regexp_matches(trim(f[8]), '^\(([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)), ?([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\)$')
+              THEN CAST(trim(regexp_extract(trim(f[8]), ',([^)]*)\)$', 1)) AS DOUBLE) END AS y,
+         nullif(f[9], '') AS shooter_name,
+         nullif(f[10], '') AS goalie_name,
+         nullif(f[11], '') AS shot_type,
+         CASE f[12] WHEN 'True' THEN true WHEN 'False' THEN false END AS empty_net,
+         nullif(f[13], '') AS strength,
+         CASE f[14] WHEN 'True' THEN true WHEN 'False' THEN false END AS is_home
+  FROM legacy_fields
+),
+union_rows AS (
+  SELECT 'feed' AS source, season, game_type, game_id, play_idx, CAST(NULL AS VARCHAR) AS file_name,
+         CAST(NULL AS INTEGER) AS line_no, event_id, sort_order, time_in_period, period, situation_code,
+         event_type, owner_team_id, is_home, team, x, y, shooter_id, shooter_name, goalie_id, goalie_name,
+         shot_type, empty_net, strength
+  FROM shots
+  UNION ALL
+  SELECT 'archive', TRY_CAST(substr(CAST(game_id AS VARCHAR), 1, 4) AS INTEGER),
+         substr(CAST(game_id AS VARCHAR), 5, 2), game_id, CAST(NULL AS INTEGER), file_name, line_no,
+         event_id, sort_order, time_in_period, period, CAST(NULL AS VARCHAR), event_type,
+         CAST(NULL AS BIGINT), is_home, team, x, y, CAST(NULL AS BIGINT), shooter_name, CAST(NULL AS BIGINT),
+         goalie_name, shot_type, empty_net, strength
+  FROM archive_rows
 )
