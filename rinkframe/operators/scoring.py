@@ -164,6 +164,22 @@ def shooter_season_totals(shots: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def scoring_leaders(totals: DataFrame, n: int = 10) -> DataFrame:
+    """Top n shooters per season by goals, then shots, then the smaller id.
+
+    Runs on the per-shooter totals, and the rank filter is planned with a
+    map-side group limit, so only n rows per season and task are shuffled.
+    """
+    order = Window.partitionBy("season").orderBy(
+        F.col("goals").desc(), F.col("shots").desc(), F.col("shooter_id").asc()
+    )
+    return (
+        totals.withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= n)
+        .select("season", "rank", "shooter_id", "shooter_name", "goals", "shots", "goal_rate")
+    )
+
+
 def goalie_save_rates(shots: DataFrame, players: DataFrame) -> DataFrame:
     """Per season and goalie in net: shots faced, goals against and save rate."""
     agg = (

@@ -36,13 +36,14 @@ def grid_shape(cell: float = CELL) -> tuple[int, int]:
     return n_lat, n_depth
 
 
-def attacking_half_shots(shots: DataFrame, mirror_y: bool = False) -> DataFrame:
+def attacking_half_shots(shots: DataFrame, mirror_y: bool = False, extra: list[str] | tuple = ()) -> DataFrame:
     """Located shots taken in the attacking half, folded onto one half-rink.
 
     Direction is assumed from period and side: in periods 1 and 3 home shoots
     at x <= 0 and away at x >= 0, reversed in periods 2 and 4; shootout
     (period 5) and NULL periods are dropped, later periods kept whole.
-    `lateral` is y (mirrored only on request) and `depth` is |x|.
+    `lateral` is y (mirrored only on request) and `depth` is |x|. Columns
+    named in `extra` are carried along.
     """
     x, period, home = F.col("x"), F.col("period"), F.col("is_home")
     odd = period.isin(1, 3)
@@ -61,6 +62,7 @@ def attacking_half_shots(shots: DataFrame, mirror_y: bool = False) -> DataFrame:
         & keep
     ).select(
         "game_id", "play_idx", "season", "game_type", "team", "is_home", "period", "event_type",
+        *extra,
         lateral.cast("double").alias("lateral"),
         F.abs(x).cast("double").alias("depth"),
     )
@@ -90,15 +92,20 @@ def regular_season(half: DataFrame) -> DataFrame:
     return half.where(F.col("game_type") == REGULAR_SEASON)
 
 
-def shot_grid(half: DataFrame, cell: float = CELL) -> DataFrame:
-    """Dense histogram of regular-season half-rink shots per season; empty cells are 0."""
+def shot_grid(half: DataFrame, cell: float = CELL, by: list[str] | tuple = ()) -> DataFrame:
+    """Dense histogram of regular-season half-rink shots per season; empty cells are 0.
+
+    `by` adds grouping columns (such as strength): every present combination
+    gets its own dense grid.
+    """
     regular = regular_season(half)
-    counts = _cells(regular, cell).groupBy("season", "lat_bin", "depth_bin").agg(
+    keys = ["season", *by]
+    counts = _cells(regular, cell).groupBy(*keys, "lat_bin", "depth_bin").agg(
         F.count(F.lit(1)).alias("shots")
     )
-    grid = _dense_grid(regular.select("season").distinct(), ["season"], cell)
-    return grid.join(counts, ["season", "lat_bin", "depth_bin"], "left").select(
-        "season", "lat_bin", "depth_bin", F.coalesce("shots", F.lit(0)).cast("bigint").alias("shots")
+    grid = _dense_grid(regular.select(*keys).distinct(), keys, cell)
+    return grid.join(counts, [*keys, "lat_bin", "depth_bin"], "left").select(
+        *keys, "lat_bin", "depth_bin", F.coalesce("shots", F.lit(0)).cast("bigint").alias("shots")
     )
 
 

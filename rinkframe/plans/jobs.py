@@ -67,7 +67,8 @@ def read_game_documents(
 def missing_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Manifest games without a valid fetch yet: what the next ingest requests."""
     ctx = FeedContext(spark, source_dir)
-    return manifest.missing_games(manifest.game_manifest(spark), ctx.games)
+    stored = ctx.validated.where(F.col("verdict") == game_store.VALID).select("game_id")
+    return manifest.missing_games(manifest.game_manifest(spark), stored)
 
 
 def build_player_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,6 +367,12 @@ def shooter_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.shooter_season_totals(ctx.shots, ctx.players)
 
 
+def scoring_leaders(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n shooters with the most goals in each season."""
+    ctx = FeedContext(spark, source_dir)
+    return scoring.scoring_leaders(scoring.shooter_season_totals(ctx.shots, ctx.players), n)
+
+
 def goalie_save_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shots faced, goals against and save rate per season and goalie."""
     ctx = FeedContext(spark, source_dir)
@@ -425,6 +432,12 @@ def season_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     return spatial.season_teams(_half(FeedContext(spark, source_dir)))
 
 
+def shot_grid_by_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense half-rink shot histogram per season and manpower situation."""
+    half = spatial.attacking_half_shots(FeedContext(spark, source_dir).shots, extra=["strength"])
+    return spatial.shot_grid(half, by=["strength"])
+
+
 def league_shot_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """League shots per team per game in each cell."""
     return spatial.league_shot_rate(_half(FeedContext(spark, source_dir)))
