@@ -36,6 +36,9 @@ def build_session(app_name: str = "rinkframe", master: str | None = None, **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Lets the join that picks each game's latest body drop superseded
+        # fetches before they are shuffled.
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
