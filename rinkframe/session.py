@@ -80,7 +80,9 @@ def store_root(spark: SparkSession) -> str:
         return configured.rstrip("/") + "/rinkframe-store"
     if not _is_local(spark):
         raise RuntimeError(f"set {STORE_CONF} or {CHECKPOINT_CONF} to a shared folder")
-    return tempfile.mkdtemp(prefix="rinkframe-store-")
+    root = tempfile.mkdtemp(prefix="rinkframe-store-")
+    spark.conf.set(STORE_CONF, root)
+    return root
 
 
 def store_for(spark: SparkSession, source_dir: str) -> str:
