@@ -166,3 +166,38 @@ def test_upsert_rewrites_only_touched_blocks(spark, fresh_store):
     stored = game_store.ingest_game_documents(spark, spark.createDataFrame(update, schemas.GAME_FEED), fresh_store)
     assert files(20160201) == untouched_before
     assert {r["game_id"]: r["n_plays"] for r in stored.collect()} == {20160200001: 2, 20160201500: 13}
+
+
+def _arriving_newest_first(spark, small_dir, folder, table, schema, parts=5):
+    """The feed split into files that arrive newest first, so later batches hold older fetches."""
+    import glob
+    import os
+
+    feed = spark.read.schema(schema).parquet(f"{small_dir}/{table}.parquet")
+    feed.repartitionByRange(parts, "fetched_at").write.parquet(folder)
+    files = sorted(glob.glob(os.path.join(folder, "part-*.parquet")))
+    stamps = {}
+    for path in files:
+        newest = spark.read.parquet(path).agg(F.max("fetched_at")).first()[0]
+        stamps[path] = newest
+    for i, path in enumerate(sorted(files, key=lambda p: stamps[p] or dt.datetime.min, reverse=True)):
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    return len(files)
+
+
+def test_streams_in_reverse_arrival_order_match_batch(spark, fresh_store, small_dir):
+    import os
+
+    games_dir = os.path.join(fresh_store, "game_feed_files")
+    players_dir = os.path.join(fresh_store, "player_feed_files")
+    assert _arriving_newest_first(spark, small_dir, games_dir, "game_feed", schemas.GAME_FEED) > 1
+    _arriving_newest_first(spark, small_dir, players_dir, "player_feed", schemas.PLAYER_FEED)
+    out = os.path.join(fresh_store, "streamed")
+    streams.stream_game_ingest(spark, games_dir, out, max_files=1, pattern="part-*.parquet").awaitTermination()
+    streams.stream_player_dimension(spark, players_dir, out, max_files=1, pattern="part-*.parquet").awaitTermination()
+    cols = ["game_id", "season", "game_type", "fetched_at", "game_state", "n_plays"]
+    streamed = _sorted(spark.read.parquet(streams.stream_games_path(out)).select(cols))
+    assert streamed == _sorted(jobs.ingest_game_documents(spark, small_dir).select(cols))
+    from rinkframe.sources.players import read_players
+
+    assert _sorted(read_players(spark, out)) == _sorted(jobs.build_player_dimension(spark, small_dir))
