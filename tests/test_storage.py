@@ -201,3 +201,19 @@ def test_streams_in_reverse_arrival_order_match_batch(spark, fresh_store, small_
     from rinkframe.sources.players import read_players
 
     assert _sorted(read_players(spark, out)) == _sorted(jobs.build_player_dimension(spark, small_dir))
+
+
+def test_shot_stream_in_reverse_arrival_order_matches_batch(spark, fresh_store, small_dir):
+    import os
+
+    from rinkframe.operators.shots import read_shots
+
+    games_dir = os.path.join(fresh_store, "game_feed_files")
+    _arriving_newest_first(spark, small_dir, games_dir, "game_feed", schemas.GAME_FEED, parts=4)
+    players = jobs.FeedContext(spark, small_dir).players
+    out = os.path.join(fresh_store, "streamed")
+    streams.stream_shot_table(spark, games_dir, out, players, max_files=1, pattern="part-*.parquet").awaitTermination()
+    keys = ["game_id", "play_idx", "event_type", "team", "x", "y", "strength", "empty_net", "shooter_name"]
+    assert _sorted(read_shots(spark, f"{out}/stream").select(keys)) == _sorted(
+        jobs.build_shot_table(spark, small_dir).select(keys)
+    )
