@@ -16,7 +16,8 @@ from rinkframe.functions.columns import (
     strength_label,
 )
 from rinkframe.operators.plays import filter_shots
-from rinkframe.sources.players import bounded_broadcast
+from rinkframe.functions.joins import bounded_broadcast
+from rinkframe.sources.players import MAX_BROADCAST_PLAYERS
 
 
 def with_team(shots: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def with_player_names(shots: DataFrame, players: DataFrame) -> DataFrame:
     shuffle instead, and adaptive execution splits skewed key partitions
     (such as the many shots with no goalie id).
     """
-    names = bounded_broadcast(players.select("player_id", "first_name"))
+    names = bounded_broadcast(players.select("player_id", "first_name"), MAX_BROADCAST_PLAYERS)
     shooters = names.select(F.col("player_id").alias("_sid"), F.col("first_name").alias("shooter_name"))
     goalies = names.select(F.col("player_id").alias("_gid"), F.col("first_name").alias("goalie_name"))
     return (

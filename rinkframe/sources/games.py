@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 
 from rinkframe import schemas
 from rinkframe.functions.columns import game_block_of, game_type_of, looks_like_json_object
+from rinkframe.functions.joins import bounded_broadcast
 
 VALID, INVALID, NOT_FOUND, FAILED = "valid", "invalid", "not_found", "failed"
 
+# Game ids are season, type and a 5-digit number, so a season has at most
+# 2 x 99,999 games. The per-game latest-fetch table (three narrow columns)
+# is broadcast up to this many games and shuffled past it.
+MAX_BROADCAST_GAMES = 4_000_000
+
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
 
 
@@ -67,27 +73,39 @@ def current_games(feed: DataFrame, validated: DataFrame | None = None) -> DataFr
 
     The latest valid `fetched_at` per game comes from a hash aggregate, which
     combines map-side, so a game polled thousands of times is reduced before
-    the shuffle. The body is then picked up by joining the raw feed on
-    (game_id, fetched_at): rows equal in those keys are copies, so the join
-    needs no second parse and spreads a hot game over many partitions.
+    the shuffle. That narrow table (one row per game, bounded by the game id
+    space) is checkpointed and, once its size is checked, broadcast: the raw
+    feed is then filtered to each game's latest fetch where it is scanned, so
+    superseded bodies are never shuffled and no body is parsed twice. Rows
+    equal in (game_id, fetched_at) are copies; they collapse in a final
+    deduplication that moves only the current bodies.
     """
+    from rinkframe.session import checkpoint_dir
+
     validated = validated if validated is not None else validate_game_feed(feed)
     per_game = validated.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("fetch_count"),
         F.max(F.when(F.col("verdict") == VALID, F.col("fetched_at"))).alias("_latest"),
     )
-    latest = per_game.where(F.col("_latest").isNotNull())
+    checkpoint_dir(feed.sparkSession)
+    latest = bounded_broadcast(
+        per_game.where(F.col("_latest").isNotNull())
+        .select(F.col("game_id").alias("_game"), "_latest", "fetch_count")
+        .checkpoint(eager=True),
+        MAX_BROADCAST_GAMES,
+    )
     candidates = feed.where(F.col("status") == 200).select(
         "game_id", "file_name", "season", "fetched_at", "body"
     )
     chosen = candidates.join(
         latest,
-        (candidates["game_id"] == latest["game_id"]) & (candidates["fetched_at"] == latest["_latest"]),
+        (F.col("game_id") == F.col("_game")) & (F.col("fetched_at") == F.col("_latest")),
         "inner",
-    ).select(candidates["*"], latest["fetch_count"])
+    ).drop("_game", "_latest")
     # Only the latest fetch time of each game survives the join, so deduplicating
     # on (game_id, fetched_at) is deduplicating on game_id; keyed this way it
-    # reuses the join's partitioning instead of shuffling the bodies again.
+    # reuses a shuffle join's partitioning, and after a broadcast join it moves
+    # only the current bodies.
     deduped = chosen.dropDuplicates(["game_id", "fetched_at"])
     # State and play count come from the chosen body itself, parsed narrowly.
     light = F.from_json("body", schemas.GAME_STATE)

@@ -77,14 +77,3 @@ def write_player_dimension(spark: SparkSession, player_feed: DataFrame, store: s
 
 def read_players(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(schemas.PLAYERS).parquet(players_path(store))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_PLAYERS) -> DataFrame:
-    """Broadcast `df` only after checking that it has at most `max_rows` rows.
-
-    The check counts at most `max_rows + 1` rows. Past the bound the frame is
-    returned unchanged and Spark joins it with a shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
