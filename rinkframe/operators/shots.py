@@ -123,7 +123,7 @@ def shots_path(store: str) -> str:
 
 def read_shots(spark, store: str, seasons: Iterable[int] | None = None) -> DataFrame:
     """The stored shot table; a season filter prunes partitions at the scan."""
-    df = spark.read.schema(schemas.SHOTS).parquet(shots_path(store))
+    df = spark.read.schema(schemas.SHOTS).parquet(shots_path(store)).where(F.col("game_id").isNotNull())
     if seasons is not None:
         df = df.where(F.col("season").isin([int(s) for s in seasons]))
     return df.select(*schemas.SHOT_COLUMNS)
@@ -136,21 +136,32 @@ def write_shots(spark, shots: DataFrame, given_games: DataFrame, store: str) ->
     game whose new body has fewer shots loses the old ones. Only the
     (season, game type, block of game ids) partitions those games live in are
     rewritten, so an incremental run touches few files.
+
+    Dynamic partition overwrite only replaces partitions that receive rows, so
+    every touched partition also gets one marker row (NULL game_id, skipped by
+    `read_shots`): a block whose games all lose their shots is still emptied.
     """
     from rinkframe.sources.storage import overwrite_partitions, path_exists
 
     block = game_block_of("game_id", schemas.GAME_BLOCK_SIZE).alias("game_block")
     keys = given_games.select("game_id", "season", "game_type", block)
+    touched = keys.select(*schemas.SHOT_PARTITIONS).distinct()
     new_rows = shots.select(*schemas.SHOT_COLUMNS, block)
+    markers = touched.select(
+        *[
+            F.col(c) if c in schemas.SHOT_PARTITIONS else F.lit(None).cast(schemas.SHOTS[c].dataType).alias(c)
+            for c in [*schemas.SHOT_COLUMNS, "game_block"]
+        ]
+    )
+    content = new_rows.unionByName(markers)
+    cut = False
     if path_exists(spark, shots_path(store)):
-        touched = keys.select(*schemas.SHOT_PARTITIONS).distinct()
         kept = (
             spark.read.schema(schemas.SHOTS).parquet(shots_path(store))
+            .where(F.col("game_id").isNotNull())
             .join(touched, schemas.SHOT_PARTITIONS, "left_semi")
             .join(keys.select("game_id"), "game_id", "left_anti")
             .select(*schemas.SHOT_COLUMNS, "game_block")
         )
-        content, cut = kept.unionByName(new_rows), True
-    else:
-        content, cut = new_rows, False
+        content, cut = kept.unionByName(content), True
     overwrite_partitions(content, shots_path(store), schemas.SHOT_PARTITIONS, cut_lineage=cut)

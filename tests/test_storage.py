@@ -217,3 +217,17 @@ def test_shot_stream_in_reverse_arrival_order_matches_batch(spark, fresh_store,
     assert _sorted(read_shots(spark, f"{out}/stream").select(keys)) == _sorted(
         jobs.build_shot_table(spark, small_dir).select(keys)
     )
+
+
+def test_block_emptied_when_its_only_game_loses_every_shot(spark, fresh_store):
+    players = build_player_dimension(spark.createDataFrame(golden.player_rows(), schemas.PLAYER_FEED))
+
+    def run(doc):
+        feed = spark.createDataFrame([golden.feed_row(doc, game_id=doc["id"])], schemas.GAME_FEED)
+        games = game_store.current_games(feed)
+        shots = shot_ops.build_shot_table(play_ops.explode_plays(games), players)
+        shot_ops.write_shots(spark, shots, games, fresh_store)
+        return shot_ops.read_shots(spark, fresh_store)
+
+    assert run(golden.game_document(game_id=20160207001)).count() == 10
+    assert run(golden.game_document(game_id=20160207001, shots=[], with_extras=True)).count() == 0
