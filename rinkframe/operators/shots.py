@@ -55,9 +55,17 @@ def with_player_names(shots: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def with_empty_net(shots: DataFrame) -> DataFrame:
-    """Empty net: goalie name unknown, or the defending goalie digit of the code is '0'."""
-    return shots.withColumn("empty_net", empty_net_flag("goalie_name", "situation_code", "is_home"))
+def with_empty_net(shots: DataFrame, goalie_from: str = "name") -> DataFrame:
+    """Empty net: goalie unknown, or the defending goalie digit of the code is '0'.
+
+    By default a goalie is unknown when his name did not resolve, so a failed
+    name lookup counts as an empty net; `goalie_from="id"` tests the goalie id
+    instead.
+    """
+    if goalie_from not in ("name", "id"):
+        raise ValueError("goalie_from must be 'name' or 'id'")
+    goalie = "goalie_name" if goalie_from == "name" else "goalie_id"
+    return shots.withColumn("empty_net", empty_net_flag(goalie, "situation_code", "is_home"))
 
 
 def build_shot_table(plays: DataFrame, players: DataFrame) -> DataFrame:

@@ -127,3 +127,10 @@ def test_game_score_audit(spark):
     assert (row["play_home_sog"], row["play_away_sog"]) == (5, 4)
     assert row["consistent"] is False
     assert math.isclose(row["doc_home_score"], 3)
+
+
+def test_empty_net_from_goalie_id(golden_shots):
+    flags = {r["event_id"]: r["empty_net"]
+             for r in shot_ops.with_empty_net(golden_shots, goalie_from="id").collect()}
+    # event 8's goalie (7) has an id but no profile: not an empty net by id
+    assert {e for e, v in flags.items() if v} == {7}
