@@ -58,7 +58,7 @@ def with_player_names(shots: DataFrame, players: DataFrame) -> DataFrame:
 def with_empty_net(shots: DataFrame, goalie_from: str = "name") -> DataFrame:
     """Empty net: goalie unknown, or the defending goalie digit of the code is '0'.
 
-    By default a goalie is unknown when his name did not resolve, so a failed
+    By default a goalie is unknown when the goalie's name did not resolve, so a failed
     name lookup counts as an empty net; `goalie_from="id"` tests the goalie id
     instead.
     """
