@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkframe.sources.games import parse_games
+from rinkframe.functions.joins import bounded_broadcast
+from rinkframe.session import checkpoint_dir
+from rinkframe.sources.games import MAX_BROADCAST_GAMES, parse_games
 
 SHOT_EVENTS = ("goal", "shot-on-goal")
 
@@ -136,11 +138,20 @@ def game_positions(games: DataFrame, block_size: int = 1000) -> DataFrame:
 
 
 def index_events(games: DataFrame, plays: DataFrame) -> DataFrame:
-    """Every play addressed by (season, game type, game position, play position)."""
-    positions = game_positions(games).join(
-        games.select("game_id", "n_plays"), "game_id"
+    """Every play addressed by (season, game type, game position, play position).
+
+    Game positions are one narrow row per game, bounded by the game id space;
+    they are checkpointed and, once their size is checked, broadcast, so the
+    plays are addressed where they are exploded without being shuffled.
+    """
+    checkpoint_dir(games.sparkSession)
+    positions = (
+        game_positions(games)
+        .join(games.select("game_id", "n_plays"), "game_id")
+        .drop("season", "game_type")
+        .checkpoint(eager=True)
     )
-    return plays.join(positions.drop("season", "game_type"), "game_id").select(
+    return plays.join(bounded_broadcast(positions, MAX_BROADCAST_GAMES), "game_id").select(
         "season", "game_type", "game_idx", "play_idx", "game_id", "n_plays", "event_id",
         "event_type", "period", "time_in_period", "owner_team_id", "x", "y",
     )
