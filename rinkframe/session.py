@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 STORE_CONF = "spark.rinkframe.store"
 # Version of the stored-table layout; a new layout gets new folders instead of
 # mixing partition schemes with tables written by an older version.
-STORE_LAYOUT = 2
+STORE_LAYOUT = 3
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -39,6 +39,10 @@ def build_session(app_name: str = "rinkframe", master: str | None = None, **conf
         # Lets the join that picks each game's latest body drop superseded
         # fetches before they are shuffled.
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        # Streaming state (one row per game for the scoreboard) lives in
+        # RocksDB on local disk instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
