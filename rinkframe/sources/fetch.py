@@ -3,8 +3,10 @@
 Keys (game or player ids) are spread over a chosen number of partitions,
 which is the concurrency limit on the service. Each task calls the fetcher
 for its keys and records (key, fetched_at, status, body) per request. A
-fetcher is any callable `key -> (status, body)`, so a caller can plug in an
-HTTP client, a file-backed replay or a test double.
+fetcher is any callable `(key, *request_values) -> (status, body)`, so a
+caller can plug in an HTTP client, a replay of recorded responses or a test
+double. `request_cols` names columns of the key table handed to the fetcher
+with each key (a URL, or the response recorded for a replay).
 
 Spark may rerun a task, so the output should be landed once (written) before
 anything else reads it: a rerun fetch is a repeated fetch, which the ingest
@@ -17,13 +19,13 @@ import datetime as dt
 import json
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-Fetcher = Callable[[int], tuple[int, str | None]]
+Fetcher = Callable[..., tuple[int, str | None]]
 
 FETCHED = T.StructType(
     [
@@ -55,22 +57,35 @@ def http_fetcher(url_template: str, timeout: float = 30.0) -> Fetcher:
     return fetch
 
 
-def fetch_documents(keys: DataFrame, key_col: str, fetcher: Fetcher, partitions: int = 8) -> DataFrame:
-    """One output row per key: the fetch time, status and body (NULL unless 200).
+def fetch_documents(
+    keys: DataFrame,
+    key_col: str,
+    fetcher: Fetcher,
+    partitions: int = 8,
+    request_cols: Sequence[str] = (),
+) -> DataFrame:
+    """One output row per key row: the fetch time, status and body (NULL unless 200).
 
     `partitions` bounds how many requests run at once across the cluster.
+    Each task streams its keys in Arrow batches, so no task holds more than
+    one batch of responses.
     """
+    extra = list(request_cols)
 
     def run(batches):
         import pandas as pd
 
         for batch in batches:
             rows = []
-            for key in batch[key_col].tolist():
-                status, body = fetcher(int(key))
+            values = [batch[c].tolist() for c in extra]
+            for i, key in enumerate(batch[key_col].tolist()):
+                status, body = fetcher(int(key), *(v[i] for v in values))
                 stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                rows.append((int(key), stamp, int(status), body if status == 200 else None))
+                status = int(status)
+                rows.append((int(key), stamp, status, body if status == 200 else None))
             yield pd.DataFrame(rows, columns=["key", "fetched_at", "status", "body"])
 
-    spread = keys.select(F.col(key_col).cast("bigint").alias(key_col)).repartition(partitions, key_col)
+    spread = keys.select(F.col(key_col).cast("bigint").alias(key_col), *extra).repartition(
+        partitions, key_col
+    )
     return spread.mapInPandas(run, FETCHED)
