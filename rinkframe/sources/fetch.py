@@ -9,8 +9,10 @@ double. `request_cols` names columns of the key table handed to the fetcher
 with each key (a URL, or the response recorded for a replay).
 
 Spark may rerun a task, so the output should be landed once (written) before
-anything else reads it: a rerun fetch is a repeated fetch, which the ingest
-jobs already collapse.
+anything else reads it: `land_fetches` appends one run's responses to a feed
+folder in the feed tables' own layout (`as_game_feed`, `as_player_feed`), and
+the ingest jobs read that folder. A rerun fetch is a repeated fetch, which the
+ingest jobs already collapse.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from pyspark.sql import types as T
 
 Fetcher = Callable[..., tuple[int, str | None]]
 
+# A game id is the season's four digits followed by seven more (type, number).
+GAME_ID_TAIL_DIGITS = 7
+
 FETCHED = T.StructType(
     [
         T.StructField("key", T.LongType(), True),
@@ -89,3 +94,36 @@ def fetch_documents(
         partitions, key_col
     )
     return spread.mapInPandas(run, FETCHED)
+
+
+def as_game_feed(fetched: DataFrame) -> DataFrame:
+    """Fetched game documents in the game feed's layout, ready for ingest.
+
+    The season is the first four digits of the game id, and the landing name
+    follows the feed's `season_{season}_{game_id}.json`.
+    """
+    season = F.floor(F.col("key") / F.lit(10**GAME_ID_TAIL_DIGITS)).cast("int")
+    return fetched.select(
+        F.format_string("season_%d_%d.json", season, F.col("key")).alias("file_name"),
+        F.col("key").alias("game_id"),
+        season.alias("season"),
+        "fetched_at",
+        "status",
+        "body",
+    )
+
+
+def as_player_feed(fetched: DataFrame) -> DataFrame:
+    """Fetched player profiles in the player feed's layout."""
+    return fetched.select(F.col("key").alias("player_id"), "fetched_at", "status", "body")
+
+
+def land_fetches(fetched: DataFrame, path: str) -> DataFrame:
+    """Append one run's responses to the feed folder at `path` and read the folder back.
+
+    Writing first means the service is called once per key whatever reads the
+    result later; the folder keeps one row per fetch across runs, as the feed
+    tables do, so the ingest jobs pick the newest valid response per key.
+    """
+    fetched.write.mode("append").parquet(path)
+    return fetched.sparkSession.read.schema(fetched.schema).parquet(path)

@@ -27,3 +27,36 @@ def test_fetch_records_status_and_body_per_key(spark, small_dir):
     plan = fetched._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
     assert fetched.where(F.col("status") == 200).count() == sum(1 for k in rows if k % 2 == 0)
+
+
+def test_fetched_games_land_and_ingest_like_the_feed(spark, small_dir, fresh_store):
+    from rinkframe.sources import games as game_store
+    from rinkframe.sources.feeds import read_game_feed
+    from rinkframe.sources.fetch import as_game_feed, land_fetches
+
+    current = game_store.current_games(read_game_feed(spark, small_dir))
+    chosen = current.orderBy("game_id").limit(12).select("game_id", "body").collect()
+    recorded = {r["game_id"]: r["body"] for r in chosen}
+    probe = max(recorded) + 1_000
+
+    def stand_in(key):
+        # made up for the test: answers with the feed's stored documents, else unknown
+        return (200, recorded[key]) if key in recorded else (404, None)
+
+    keys = spark.createDataFrame([(k,) for k in [*recorded, probe]], "game_id bigint")
+    landed_dir = fresh_store + "/landed"
+    landed = land_fetches(as_game_feed(fetch_documents(keys, "game_id", stand_in, partitions=2)), landed_dir)
+    rows = landed.collect()
+    assert len(rows) == len(recorded) + 1
+    for r in rows:
+        assert r["season"] == r["game_id"] // 10**7
+        assert r["file_name"] == f"season_{r['season']}_{r['game_id']}.json"
+    ingested = game_store.ingest_game_documents(spark, landed, fresh_store + "/store")
+    got = sorted((r["game_id"], r["n_plays"]) for r in ingested.collect())
+    want = sorted(
+        (r["game_id"], r["n_plays"])
+        for r in current.where(F.col("game_id").isin(list(recorded))).collect()
+    )
+    assert got == want
+    again = land_fetches(as_game_feed(fetch_documents(keys, "game_id", stand_in, partitions=2)), landed_dir)
+    assert again.count() == 2 * len(rows)
