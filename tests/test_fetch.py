@@ -60,3 +60,25 @@ def test_fetched_games_land_and_ingest_like_the_feed(spark, small_dir, fresh_sto
     assert got == want
     again = land_fetches(as_game_feed(fetch_documents(keys, "game_id", stand_in, partitions=2)), landed_dir)
     assert again.count() == 2 * len(rows)
+
+
+def test_fetched_profiles_build_the_same_players(spark, small_dir, fresh_store):
+    from rinkframe.sources import players as player_store
+    from rinkframe.sources.feeds import read_player_feed
+    from rinkframe.sources.fetch import as_player_feed, land_fetches
+
+    latest = player_store.latest_valid_fetches(read_player_feed(spark, small_dir))
+    recorded = {r["player_id"]: r["body"] for r in latest.select("player_id", "body").collect()}
+
+    def stand_in(key):
+        # made up for the test: answers with the feed's newest valid profiles
+        return (200, recorded[key]) if key in recorded else (404, None)
+
+    keys = spark.createDataFrame([(k,) for k in recorded], "player_id bigint")
+    landed = land_fetches(
+        as_player_feed(fetch_documents(keys, "player_id", stand_in, partitions=3)), fresh_store + "/players_feed"
+    )
+    rebuilt = player_store.build_player_dimension(landed)
+    original = player_store.build_player_dimension(read_player_feed(spark, small_dir))
+    columns = [c for c in original.columns if c != "fetched_at"]
+    assert sorted(rebuilt.select(columns).collect()) == sorted(original.select(columns).collect())
