@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Goal lines: the nets sit at x = -89 and x = +89 feet, y = 0.
 NET_X = 89.0
@@ -31,14 +32,16 @@ def game_block_of(game_id: Column | str, size: int = 1000) -> Column:
     return F.floor(col_or_name(game_id) / size).cast("bigint")
 
 
-def looks_like_json_object(text: Column | str) -> Column:
-    """True when the text, after JSON whitespace, starts with '{' and ends with '}'.
+def one_json_object(text: Column | str, schema: StructType) -> Column:
+    """The text parsed by `schema` if it is exactly one JSON object, else NULL.
 
-    Spark's JSON reader stops after the first complete value, so this guards
-    against trailing text after an otherwise well-formed object.
+    Spark's JSON reader stops after the first value and by default takes single
+    quotes and NaN. Parsed as the only element of an array, a text with anything
+    before or after the object fails or gives more elements.
     """
-    t = F.btrim(col_or_name(text), F.lit(JSON_WHITESPACE))
-    return F.coalesce(t.startswith("{") & t.endswith("}"), F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    array = F.from_json(F.concat(F.lit("["), col_or_name(text), F.lit("]")), ArrayType(schema), strict)
+    return F.when(F.size(array) == 1, array[0])
 
 
 def distance_to_nearer_net(x: Column | str, y: Column | str) -> Column:

@@ -137,7 +137,7 @@ def browse_event(
     """One play by (season, game type, game position, play position), with its game header.
 
     The season and type filters are applied before games are numbered, so only
-    that slice of the table is read and numbered. No row when out of range.
+    that slice is numbered. No row when out of range.
     """
     slice_games = games.where((F.col("season") == season) & (F.col("game_type") == game_type))
     slice_plays = plays.where(

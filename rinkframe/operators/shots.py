@@ -17,6 +17,7 @@ from rinkframe.functions.columns import (
 )
 from rinkframe.operators.plays import filter_shots
 from rinkframe.functions.joins import bounded_broadcast
+from rinkframe.sources.games import in_touched_blocks
 from rinkframe.sources.players import MAX_BROADCAST_PLAYERS
 
 
@@ -126,7 +127,8 @@ def first_shots(shots: DataFrame, n: int = 10) -> DataFrame:
 
 
 def shots_path(store: str) -> str:
-    return f"{store}/shots"
+    """The feed's part of the shot table; archived shots lie beside it as another source."""
+    return f"{store}/shots/source=feed"
 
 
 def read_shots(spark, store: str, seasons: Iterable[int] | None = None) -> DataFrame:
@@ -145,31 +147,27 @@ def write_shots(spark, shots: DataFrame, given_games: DataFrame, store: str) ->
     (season, game type, block of game ids) partitions those games live in are
     rewritten, so an incremental run touches few files.
 
-    Dynamic partition overwrite only replaces partitions that receive rows, so
-    every touched partition also gets one marker row (NULL game_id, skipped by
-    `read_shots`): a block whose games all lose their shots is still emptied.
+    Dynamic partition overwrite only replaces partitions that receive rows. A
+    stored partition whose games have all lost their shots therefore gets one
+    marker row (NULL game_id, skipped by `read_shots`).
     """
+    from rinkframe.session import checkpoint_dir
     from rinkframe.sources.storage import overwrite_partitions, path_exists
 
     block = game_block_of("game_id", schemas.GAME_BLOCK_SIZE).alias("game_block")
-    keys = given_games.select("game_id", "season", "game_type", block)
-    touched = keys.select(*schemas.SHOT_PARTITIONS).distinct()
-    new_rows = shots.select(*schemas.SHOT_COLUMNS, block)
-    markers = touched.select(
-        *[
-            F.col(c) if c in schemas.SHOT_PARTITIONS else F.lit(None).cast(schemas.SHOTS[c].dataType).alias(c)
-            for c in [*schemas.SHOT_COLUMNS, "game_block"]
-        ]
-    )
-    content = new_rows.unionByName(markers)
-    cut = False
+    content = shots.select(*schemas.SHOT_COLUMNS, block)
     if path_exists(spark, shots_path(store)):
-        kept = (
-            spark.read.schema(schemas.SHOTS).parquet(shots_path(store))
-            .where(F.col("game_id").isNotNull())
-            .join(touched, schemas.SHOT_PARTITIONS, "left_semi")
-            .join(keys.select("game_id"), "game_id", "left_anti")
-            .select(*schemas.SHOT_COLUMNS, "game_block")
+        keys = given_games.select("game_id", "season", "game_type", block)
+        touched = keys.select(*schemas.SHOT_PARTITIONS).distinct()
+        stored = spark.read.schema(schemas.SHOTS).parquet(shots_path(store))
+        stored = in_touched_blocks(stored, keys).select(*schemas.SHOT_COLUMNS, "game_block")
+        kept = stored.where(F.col("game_id").isNotNull()).join(keys.select("game_id"), "game_id", "left_anti")
+        checkpoint_dir(spark)
+        content = kept.unionByName(content).checkpoint(eager=True)
+        emptied = (
+            stored.select(*schemas.SHOT_PARTITIONS).distinct().join(touched, schemas.SHOT_PARTITIONS, "left_semi")
+            .join(content.select(*schemas.SHOT_PARTITIONS).distinct(), schemas.SHOT_PARTITIONS, "left_anti")
         )
-        content, cut = kept.unionByName(content), True
-    overwrite_partitions(content, shots_path(store), schemas.SHOT_PARTITIONS, cut_lineage=cut)
+        marks = spark.createDataFrame(emptied.collect(), emptied.schema)
+        content = content.unionByName(marks, allowMissingColumns=True)
+    overwrite_partitions(content, shots_path(store), schemas.SHOT_PARTITIONS)

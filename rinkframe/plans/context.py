@@ -1,15 +1,17 @@
 """The DataFrames every job starts from, declared once per source folder.
 
-Nothing here runs a Spark job: each property is a lazy plan over the raw
-feeds. Jobs that read the same derived table several times cut its lineage
+Each property is a plan over the raw feeds; `games` also runs the small job
+that finds each game's latest valid fetch. Jobs that read the same derived table several times cut its lineage
 with `checkpointed`, which writes it once to the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkframe.operators.plays import explode_plays
 from rinkframe.operators.shots import build_shot_table
@@ -20,9 +22,16 @@ from rinkframe.sources.players import build_player_dimension
 
 
 class FeedContext:
-    """Raw feeds of one source folder and the tables derived from them."""
+    """Raw feeds of one source folder and the tables derived from them.
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: str | None = None):
+    With `seasons` only these seasons' game fetches are read; the filter is
+    applied where the feed is scanned.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, store: str | None = None, seasons: Sequence[int] | None = None
+    ):
+        self.seasons = seasons
         self.spark = spark
         self.source_dir = source_dir
         self._store = store
@@ -35,7 +44,8 @@ class FeedContext:
 
     @cached_property
     def game_feed(self) -> DataFrame:
-        return read_game_feed(self.spark, self.source_dir)
+        feed = read_game_feed(self.spark, self.source_dir)
+        return feed if self.seasons is None else feed.where(F.col("season").isin([int(s) for s in self.seasons]))
 
     @cached_property
     def player_feed(self) -> DataFrame:

@@ -34,20 +34,13 @@ def validate_game_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ctx = FeedContext(spark, source_dir)
     narrow = game_store.verdicts(ctx.game_feed)
-    bad = [
-        game_store.rows_with_verdict(ctx.game_feed, narrow, v)
-        for v in (game_store.INVALID, game_store.NOT_FOUND, game_store.FAILED)
-    ]
-    quarantine = bad[0].unionByName(bad[1]).unionByName(bad[2]).select(
-        "file_name", "game_id", "season", "fetched_at", "status", "verdict", "body"
-    )
-    overwrite_partitions(quarantine, f"{ctx.store}/feed_quarantine", ["season"])
+    game_store.quarantine(spark, game_store.rows_not_valid(ctx.game_feed, narrow), f"{ctx.store}/feed_quarantine")
     return narrow
 
 
-def ingest_game_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the current version of every game in the games table and return it."""
-    ctx = FeedContext(spark, source_dir)
+def ingest_game_documents(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Land the current version of every game, or of those of some seasons, in the games table and return it."""
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
     stored = game_store.ingest_game_documents(spark, ctx.game_feed, ctx.store)
     return stored.select(
         "game_id", "season", "game_type", "fetched_at", "game_state", "n_plays", "fetch_count", "body"
@@ -58,7 +51,7 @@ def read_game_documents(
     spark: SparkSession, source_dir: str, seasons: Sequence[int] = ALL_SEASONS
 ) -> DataFrame:
     """Typed headers of the stored games of the listed seasons (ingesting first)."""
-    ingest_game_documents(spark, source_dir)
+    ingest_game_documents(spark, source_dir, seasons)
     ctx = FeedContext(spark, source_dir)
     stored = game_store.read_stored_games(spark, ctx.store, seasons)
     return game_store.game_headers(stored)
@@ -190,7 +183,7 @@ def browse_event(
     play_idx: int = 0,
 ) -> DataFrame:
     """One play with its game header, by position, for an event browser."""
-    ctx = FeedContext(spark, source_dir)
+    ctx = FeedContext(spark, source_dir, seasons=[season])
     return game_ops.browse_event(ctx.games, ctx.plays, season, game_type, game_idx, play_idx)
 
 
@@ -212,9 +205,9 @@ def game_score_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- shots
 
 
-def build_shot_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_shot_table(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """The typed shot table of every current game, written by (season, game type)."""
-    ctx = FeedContext(spark, source_dir)
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
     players = player_store.write_player_dimension(spark, ctx.player_feed, ctx.store)
     shots = shot_ops.build_shot_table(ctx.plays, players)
     shot_ops.write_shots(spark, shots, ctx.games, ctx.store)
@@ -225,7 +218,7 @@ def read_shots(
     spark: SparkSession, source_dir: str, seasons: Sequence[int] = tuple(range(2016, 2025))
 ) -> DataFrame:
     """Stored shots of the listed seasons (building the table first)."""
-    build_shot_table(spark, source_dir)
+    build_shot_table(spark, source_dir, seasons)
     return shot_ops.read_shots(spark, FeedContext(spark, source_dir).store, seasons)
 
 
@@ -285,7 +278,8 @@ def select_season_team(
     spark: SparkSession, source_dir: str, season: int | None = 2019, team: str | None = "Harrow Bay Pilots"
 ) -> DataFrame:
     """Shots of one season and one team."""
-    return shot_ops.select_season_team(FeedContext(spark, source_dir).shots, season, team).select(
+    ctx = FeedContext(spark, source_dir, seasons=None if season is None else [season])
+    return shot_ops.select_season_team(ctx.shots, season, team).select(
         "game_id", "play_idx", "season", "team", "event_type", "x", "y", "shot_type"
     )
 
@@ -298,14 +292,14 @@ def first_shots(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
 def export_shot_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shot table written as one archive-layout CSV file per game."""
     ctx = FeedContext(spark, source_dir)
-    return archive.export_shot_csv(spark, ctx.shots, ctx.store)
+    return archive.export_shot_csv(spark, ctx.shots, ctx.store, ctx.games)
 
 
 def migrate_legacy_shot_csv(spark: SparkSession, source_dir: str, integers_only: bool = False) -> DataFrame:
-    """Archived CSV lines as typed shot rows, written beside the shot table."""
+    """Archived CSV lines as typed shot rows, written to the shot table as its archive source."""
     ctx = FeedContext(spark, source_dir)
     migrated = archive.migrate_legacy_shot_csv(ctx.legacy_lines, integers_only)
-    archive.write_archive_shots(migrated, ctx.store)
+    archive.write_archive_shots(spark, migrated, ctx.store)
     return migrated
 
 
@@ -316,98 +310,131 @@ def union_shots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- scoring
+# Analyses cover all seasons unless `seasons` names some; then only theirs are read.
 
 
-def shot_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def shot_type_summary(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Shots, goals, empty-net shots and rate per season and shot type."""
-    return scoring.shot_type_summary(FeedContext(spark, source_dir).shots)
+    return scoring.shot_type_summary(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
-def rank_shot_types(spark: SparkSession, source_dir: str) -> DataFrame:
+def rank_shot_types(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Shot types ranked by each count within a season."""
-    return scoring.rank_shot_types(scoring.shot_type_summary(FeedContext(spark, source_dir).shots))
+    return scoring.rank_shot_types(scoring.shot_type_summary(FeedContext(spark, source_dir, seasons=seasons).shots))
 
 
-def goal_rate_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+def goal_rate_by_distance(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Shots and goal share per season and exact distance."""
-    return scoring.goal_rate_by_distance(FeedContext(spark, source_dir).shots)
+    return scoring.goal_rate_by_distance(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
-def goal_rate_by_distance_bin(spark: SparkSession, source_dir: str) -> DataFrame:
+def goal_rate_by_distance_bin(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Shots, goals and rate in 5-foot distance bins per season."""
-    return scoring.goal_rate_by_distance_bin(FeedContext(spark, source_dir).shots)
+    return scoring.goal_rate_by_distance_bin(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
-def goal_rate_by_distance_bin_all_eras(spark: SparkSession, source_dir: str) -> DataFrame:
+def goal_rate_by_distance_bin_all_eras(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Distance-binned rates over archived and new shots together."""
-    ctx = FeedContext(spark, source_dir)
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
     union = archive.union_shots(ctx.shots, archive.migrate_legacy_shot_csv(ctx.legacy_lines))
     return scoring.goal_rate_by_distance_bin(union)
 
 
-def goal_rate_by_type_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+def goal_rate_by_type_distance(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Goal share per shot type in 5-foot bins closed on the right."""
-    return scoring.goal_rate_by_type_distance(FeedContext(spark, source_dir).shots)
+    return scoring.goal_rate_by_type_distance(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
-def goal_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def goal_rate_matrix(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Goal rate as a shot type by distance-bin matrix."""
-    by_type = scoring.goal_rate_by_type_distance(FeedContext(spark, source_dir).shots)
+    by_type = scoring.goal_rate_by_type_distance(FeedContext(spark, source_dir, seasons=seasons).shots)
     return scoring.goal_rate_matrix(by_type)
 
 
-def goal_rate_by_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+def goal_rate_by_strength(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Shots, goals and rate per season and manpower situation."""
-    return scoring.goal_rate_by_strength(FeedContext(spark, source_dir).shots)
+    return scoring.goal_rate_by_strength(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
-def shooter_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def shooter_season_totals(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Shots, goals and rate per season and shooter."""
-    ctx = FeedContext(spark, source_dir)
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
     return scoring.shooter_season_totals(ctx.shots, ctx.players)
 
 
-def scoring_leaders(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+def scoring_leaders(
+    spark: SparkSession, source_dir: str, n: int = 10, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """The n shooters with the most goals in each season."""
-    ctx = FeedContext(spark, source_dir)
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
     return scoring.scoring_leaders(scoring.shooter_season_totals(ctx.shots, ctx.players), n)
 
 
-def goalie_save_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def goalie_save_rates(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Shots faced, goals against and save rate per season and goalie."""
-    ctx = FeedContext(spark, source_dir)
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
     return scoring.goalie_save_rates(ctx.shots, ctx.players)
 
 
-def team_season_shot_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def team_season_shot_summary(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Games, shots and goals for and against per season and team."""
-    ctx = FeedContext(spark, source_dir)
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
     return scoring.team_season_shot_summary(ctx.games, ctx.shots)
 
 
-def shot_distance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def shot_distance_quantiles(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Approximate median and 90th-percentile distance per season and shot type."""
-    return scoring.shot_distance_quantiles(FeedContext(spark, source_dir).shots)
+    return scoring.shot_distance_quantiles(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
 # --------------------------------------------------------------- sequences
 
 
-def with_rebound(spark: SparkSession, source_dir: str, window: int = 3) -> DataFrame:
+def with_rebound(
+    spark: SparkSession, source_dir: str, window: int = 3, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Rebound flag of every shot."""
-    return sequences.with_rebound(FeedContext(spark, source_dir).shots, window).select(
+    return sequences.with_rebound(FeedContext(spark, source_dir, seasons=seasons).shots, window).select(
         "game_id", "play_idx", "prior_play_idx", "seconds_since_prior", "is_rebound"
     )
 
 
-def with_counter_attack(spark: SparkSession, source_dir: str, window: int = 5) -> DataFrame:
+def with_counter_attack(
+    spark: SparkSession, source_dir: str, window: int = 5, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Counter-attack flag of every shot."""
-    return sequences.with_counter_attack(FeedContext(spark, source_dir).plays, window)
+    return sequences.with_counter_attack(FeedContext(spark, source_dir, seasons=seasons).plays, window)
 
 
-def rebound_goal_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def rebound_goal_rate(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Scoring rate of rebound and other shots per season."""
-    return sequences.rebound_goal_rate(FeedContext(spark, source_dir).shots)
+    return sequences.rebound_goal_rate(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
 # ----------------------------------------------------------------- spatial
@@ -417,35 +444,47 @@ def _half(ctx: FeedContext) -> DataFrame:
     return spatial.attacking_half_shots(ctx.shots)
 
 
-def attacking_half_shots(spark: SparkSession, source_dir: str) -> DataFrame:
+def attacking_half_shots(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Attacking-half shots folded onto one half-rink."""
-    return _half(FeedContext(spark, source_dir))
+    return _half(FeedContext(spark, source_dir, seasons=seasons))
 
 
-def shot_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+def shot_grid(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Dense 42 x 50 histogram of regular-season half-rink shots per season."""
-    return spatial.shot_grid(_half(FeedContext(spark, source_dir)))
+    return spatial.shot_grid(_half(FeedContext(spark, source_dir, seasons=seasons)))
 
 
-def season_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+def season_teams(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Teams with a regular-season half-rink shot, per season."""
-    return spatial.season_teams(_half(FeedContext(spark, source_dir)))
+    return spatial.season_teams(_half(FeedContext(spark, source_dir, seasons=seasons)))
 
 
-def shot_grid_by_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+def shot_grid_by_strength(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Dense half-rink shot histogram per season and manpower situation."""
-    half = spatial.attacking_half_shots(FeedContext(spark, source_dir).shots, extra=["strength"])
+    half = spatial.attacking_half_shots(FeedContext(spark, source_dir, seasons=seasons).shots, extra=["strength"])
     return spatial.shot_grid(half, by=["strength"])
 
 
-def league_shot_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def league_shot_rate(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """League shots per team per game in each cell."""
-    return spatial.league_shot_rate(_half(FeedContext(spark, source_dir)))
+    return spatial.league_shot_rate(_half(FeedContext(spark, source_dir, seasons=seasons)))
 
 
-def team_shot_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def team_shot_rate(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Each team's shots per game in each cell."""
-    return spatial.team_shot_rate(_half(FeedContext(spark, source_dir)))
+    return spatial.team_shot_rate(_half(FeedContext(spark, source_dir, seasons=seasons)))
 
 
 def _rates(ctx: FeedContext) -> tuple[DataFrame, DataFrame]:
@@ -453,33 +492,43 @@ def _rates(ctx: FeedContext) -> tuple[DataFrame, DataFrame]:
     return spatial.team_shot_rate(half), spatial.league_shot_rate(half)
 
 
-def excess_shot_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def excess_shot_rate(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Team minus league shot rate per cell."""
-    team, league = _rates(FeedContext(spark, source_dir))
+    team, league = _rates(FeedContext(spark, source_dir, seasons=seasons))
     return spatial.excess_shot_rate(team, league, "absolute")
 
 
-def excess_shot_rate_pct(spark: SparkSession, source_dir: str) -> DataFrame:
+def excess_shot_rate_pct(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Team shot rate relative to the league per cell, in percent."""
-    team, league = _rates(FeedContext(spark, source_dir))
+    team, league = _rates(FeedContext(spark, source_dir, seasons=seasons))
     return spatial.excess_shot_rate(team, league, "percentage")
 
 
-def smooth_shot_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def smooth_shot_rate(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Gaussian-smoothed excess shot rate of each team."""
-    team, league = _rates(FeedContext(spark, source_dir))
+    team, league = _rates(FeedContext(spark, source_dir, seasons=seasons))
     return spatial.smooth_shot_rate(spatial.excess_shot_rate(team, league))
 
 
-def normalize_shot_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def normalize_shot_rate(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Smoothed excess scaled into [-1, 1], with contour bands."""
-    team, league = _rates(FeedContext(spark, source_dir))
+    team, league = _rates(FeedContext(spark, source_dir, seasons=seasons))
     return spatial.normalize_shot_rate(spatial.smooth_shot_rate(spatial.excess_shot_rate(team, league)))
 
 
-def team_shot_map(spark: SparkSession, source_dir: str) -> DataFrame:
+def team_shot_map(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Every team's map per season and cell, written partitioned by season."""
-    ctx = FeedContext(spark, source_dir)
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
     half = ctx.checkpointed(_half(ctx))
     maps = spatial.team_shot_map(half)
     overwrite_partitions(maps, f"{ctx.store}/team_shot_map", ["season"])
@@ -577,8 +626,8 @@ def refresh_season_outputs(
     counted = [
         ("games", games),
         ("shots", stored_shots),
-        *[(name, spark.read.parquet(f"{ctx.store}/{name}").where(F.col("season").isin(wanted)))
-          for name in analyses],
+        *[(name, spark.read.schema(df.schema).parquet(f"{ctx.store}/{name}").where(F.col("season").isin(wanted)))
+          for name, df in analyses.items()],
     ]
     per_season = None
     for name, df in counted:

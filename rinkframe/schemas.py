@@ -43,25 +43,18 @@ LEGACY_SHOT_LINES = _struct(
 
 # ------------------------------------------------------------ JSON documents
 
-CORRUPT = "_corrupt_record"
-
-# Syntax and identity check of a game body. `id` is read as a double so that a
+# Identity and number of plays of a game body. `id` is read as a double so that a
 # JSON string id is rejected while an integral number of any spelling is kept.
-GAME_VALIDITY = _struct(
-    ("id", T.DoubleType()),
-    ("plays", T.ArrayType(T.StructType([]))),
-    (CORRUPT, T.StringType()),
-)
+GAME_VALIDITY = _struct(("id", T.DoubleType()), ("plays", T.ArrayType(T.StructType([]))))
 
-# Fallback used only when GAME_VALIDITY fails: a body whose `plays` is not an
-# array is still a valid game, it just has no plays.
-GAME_IDENTITY = _struct(("id", T.DoubleType()), (CORRUPT, T.StringType()))
+# Plays of any kind, for the rare body whose `plays` are not all objects.
+GAME_PLAYS = _struct(("plays", T.ArrayType(T.StringType())))
 
 # State and play count of a chosen current body.
 GAME_STATE = _struct(("gameState", T.StringType()), ("plays", T.ArrayType(T.StructType([]))))
 
 # Syntax-only check: any JSON object passes.
-ANY_OBJECT = _struct((CORRUPT, T.StringType()))
+ANY_OBJECT = T.StructType([])
 
 TEAM = _struct(
     ("id", T.LongType()),

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 STORE_CONF = "spark.rinkframe.store"
 # Version of the stored-table layout; a new layout gets new folders instead of
 # mixing partition schemes with tables written by an older version.
-STORE_LAYOUT = 3
+STORE_LAYOUT = 4
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -43,6 +43,8 @@ def build_session(app_name: str = "rinkframe", master: str | None = None, **conf
         # RocksDB on local disk instead of the executor heap.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Checkpoint files go once nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)

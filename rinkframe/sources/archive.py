@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
-from rinkframe.functions.columns import format_coordinate, game_type_of, parse_coordinates, python_bool_text
+from rinkframe.functions.columns import format_coordinate, game_block_of, game_type_of, parse_coordinates, python_bool_text
+from rinkframe.sources.games import in_touched_blocks
 
 HEADER_LINE = ",".join(schemas.SHOT_CSV_HEADER)
 
@@ -42,7 +43,7 @@ def migrate_legacy_shot_csv(lines: DataFrame, integers_only: bool = False) -> Da
     headed = unique.where((F.col("line_no") == 1) & (F.col("line") == HEADER_LINE)).select("file_name")
     records = unique.where(F.col("line_no") > 1).join(headed, "file_name", "left_semi")
     parsed = records.select(
-        "file_name", "line_no", F.from_csv(F.col("line"), schemas.SHOT_CSV_LINE.simpleString()).alias("r")
+        "file_name", "line_no", F.from_csv(F.col("line"), schemas.SHOT_CSV_LINE.simpleString(), {"escape": '"'}).alias("r")
     )
     r = [_text(F.col(f"r.c{i}")) for i in range(len(schemas.SHOT_CSV_HEADER))]
     x, y = parse_coordinates(F.col("r.c7"), integers_only=integers_only)
@@ -68,17 +69,28 @@ def migrate_legacy_shot_csv(lines: DataFrame, integers_only: bool = False) -> Da
 
 
 def archive_shots_path(store: str) -> str:
-    return f"{store}/archive_shots"
+    """The archive's part of the shot table."""
+    return f"{store}/shots/source=archive"
 
 
-def write_archive_shots(migrated: DataFrame, store: str) -> None:
-    """Store migrated archive rows beside the shot table, partitioned by season."""
-    from rinkframe.sources.storage import overwrite_partitions
+def write_archive_shots(spark: SparkSession, migrated: DataFrame, store: str) -> None:
+    """Put migrated rows into the shot table, as its archive source.
 
-    with_season = migrated.withColumn(
-        "season", F.substring(F.col("game_id").cast("string"), 1, 4).try_cast("int")
+    Rows of the files given replace those stored; other files of the same
+    partitions stay.
+    """
+    from rinkframe.sources.storage import overwrite_partitions, path_exists
+
+    season = F.substring(F.col("game_id").cast("string"), 1, 4).try_cast("int")
+    block = game_block_of("game_id", schemas.GAME_BLOCK_SIZE)
+    rows = migrated.select(
+        "*", season.alias("season"), game_type_of("game_id").alias("game_type"), block.alias("game_block")
     )
-    overwrite_partitions(with_season, archive_shots_path(store), ["season"])
+    again = path_exists(spark, archive_shots_path(store))
+    if again:
+        stored = in_touched_blocks(spark.read.schema(rows.schema).parquet(archive_shots_path(store)), rows)
+        rows = stored.join(rows.select("file_name").distinct(), "file_name", "left_anti").unionByName(rows)
+    overwrite_partitions(rows, archive_shots_path(store), schemas.SHOT_PARTITIONS, cut_lineage=again)
 
 
 def union_shots(feed_shots: DataFrame, archive_rows: DataFrame) -> DataFrame:
@@ -138,13 +150,17 @@ def shot_csv_path(store: str) -> str:
     return f"{store}/shot_csv"
 
 
-def export_shot_csv(spark: SparkSession, shots: DataFrame, store: str) -> DataFrame:
+def export_shot_csv(spark: SparkSession, shots: DataFrame, store: str, games: DataFrame | None = None) -> DataFrame:
     """Write one CSV file per game with the archive header; return the rows written.
 
     Rows are shuffled by file name so each game's rows land in one task and
     one file, in play order, under a `file_name=...` folder. Rewriting replaces
-    only the folders of the games given.
+    only the folders of the games given. `games` lists them, shotless ones
+    included: a game that has a file and has lost all its shots gets a file with
+    one empty record in its place.
     """
+    from rinkframe.sources.storage import path_exists
+
     text = shot_csv_rows(shots)
     keyed = shot_csv_rows(shots, keep_order=True)
     headed = keyed.select(
@@ -152,6 +168,11 @@ def export_shot_csv(spark: SparkSession, shots: DataFrame, store: str) -> DataFr
         "_order",
         *[F.col(c).alias(h) for c, h in zip(text.columns[1:], schemas.SHOT_CSV_HEADER)],
     )
+    if games is not None and path_exists(spark, shot_csv_path(store)):
+        name = F.format_string("season_%d_%d.csv", F.col("season"), F.col("game_id")).alias("file_name")
+        files = spark.read.schema("line string, file_name string").csv(shot_csv_path(store)).select("file_name").distinct()
+        shotless = games.select(name).join(files, "file_name", "left_semi").join(text, "file_name", "left_anti")
+        headed = headed.unionByName(shotless, allowMissingColumns=True)
     (
         headed.repartition("file_name")
         .sortWithinPartitions("file_name", "_order")

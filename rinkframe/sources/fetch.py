@@ -18,7 +18,7 @@ ingest jobs already collapse.
 from __future__ import annotations
 
 import datetime as dt
-import json
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Sequence
@@ -32,6 +32,8 @@ Fetcher = Callable[..., tuple[int, str | None]]
 # A game id is the season's four digits followed by seven more (type, number).
 GAME_ID_TAIL_DIGITS = 7
 
+RESPONSES_HELD = 32
+
 FETCHED = T.StructType(
     [
         T.StructField("key", T.LongType(), True),
@@ -43,21 +45,23 @@ FETCHED = T.StructType(
 
 
 def http_fetcher(url_template: str, timeout: float = 30.0) -> Fetcher:
-    """A fetcher that GETs `url_template.format(key=...)`; any non-200 gives no body."""
+    """A fetcher that GETs `url_template.format(key=...)`; any non-200 gives no body.
+
+    The body is the text as received, whether or not it is JSON; validation
+    judges it. A connection that fails or breaks off counts as status 503.
+    """
 
     def fetch(key: int) -> tuple[int, str | None]:
         url = url_template.format(key=key)
         try:
             with urllib.request.urlopen(url, timeout=timeout) as response:
                 status = response.status
-                text = response.read().decode("utf-8")
+                text = response.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, None
-        except (urllib.error.URLError, TimeoutError, OSError):
+        except (http.client.HTTPException, OSError):
             return 503, None
-        if status != 200:
-            return status, None
-        return status, json.dumps(json.loads(text), separators=(",", ":"), ensure_ascii=False)
+        return status, text if status == 200 else None
 
     return fetch
 
@@ -72,8 +76,8 @@ def fetch_documents(
     """One output row per key row: the fetch time, status and body (NULL unless 200).
 
     `partitions` bounds how many requests run at once across the cluster.
-    Each task streams its keys in Arrow batches, so no task holds more than
-    one batch of responses.
+    A task hands its responses on every `RESPONSES_HELD` requests, so it never
+    holds more bodies than that.
     """
     extra = list(request_cols)
 
@@ -88,7 +92,10 @@ def fetch_documents(
                 stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 status = int(status)
                 rows.append((int(key), stamp, status, body if status == 200 else None))
-            yield pd.DataFrame(rows, columns=["key", "fetched_at", "status", "body"])
+                if len(rows) == RESPONSES_HELD:
+                    yield pd.DataFrame(rows, columns=FETCHED.names)
+                    rows = []
+            yield pd.DataFrame(rows, columns=FETCHED.names)
 
     spread = keys.select(F.col(key_col).cast("bigint").alias(key_col), *extra).repartition(
         partitions, key_col

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
-from rinkframe.functions.columns import game_block_of, game_type_of, looks_like_json_object
+from rinkframe.functions.columns import game_block_of, game_type_of, one_json_object
 from rinkframe.functions.joins import bounded_broadcast
 
 VALID, INVALID, NOT_FOUND, FAILED = "valid", "invalid", "not_found", "failed"
@@ -23,34 +23,21 @@ VALID, INVALID, NOT_FOUND, FAILED = "valid", "invalid", "not_found", "failed"
 # is broadcast up to this many games and shuffled past it.
 MAX_BROADCAST_GAMES = 4_000_000
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
-
-
-def _parsed_ok(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[schemas.CORRUPT].isNull()
-
-
 def validate_game_feed(feed: DataFrame) -> DataFrame:
     """Add `verdict`, `has_plays` and `n_plays` to every feed row.
 
     'not_found' for status 404, 'failed' for any other non-200 status; a 200
     row is 'valid' when its body is one JSON object whose `id` is a number
     equal to `game_id`, else 'invalid'. Each row is parsed once, with a schema
-    that only keeps `id` and the number of plays.
+    that only keeps `id` and the number of plays; only a body whose `plays` are
+    not all objects is parsed again to count them.
     """
-    typed = F.from_json("body", schemas.GAME_VALIDITY, _JSON_OPTIONS)
-    fallback = F.from_json("body", schemas.GAME_IDENTITY, _JSON_OPTIONS)
-    checked = feed.withColumn("_doc", typed).withColumn(
-        "_alt", F.when(~_parsed_ok(F.col("_doc")), fallback)
-    )
-    typed_ok = _parsed_ok(F.col("_doc"))
-    doc_id = F.when(typed_ok, F.col("_doc.id")).when(_parsed_ok(F.col("_alt")), F.col("_alt.id"))
-    is_valid = (
-        (F.col("status") == 200)
-        & looks_like_json_object("body")
-        & F.coalesce(doc_id == F.col("game_id").cast("double"), F.lit(False))
+    checked = feed.withColumn("_doc", one_json_object("body", schemas.GAME_VALIDITY))
+    is_valid = (F.col("status") == 200) & F.coalesce(F.col("_doc.id") == F.col("game_id").cast("double"), F.lit(False))
+    other_plays = F.when(F.contains("body", F.lit('"plays"')), F.from_json("body", schemas.GAME_PLAYS)["plays"])
+    n_plays = F.when(F.col("_doc.plays").isNotNull(), F.size("_doc.plays")).when(
+        other_plays.isNotNull(), F.size(other_plays)
     )
-    has_plays = typed_ok & F.col("_doc.plays").isNotNull()
     return (
         checked.withColumn(
             "verdict",
@@ -59,12 +46,9 @@ def validate_game_feed(feed: DataFrame) -> DataFrame:
             .when(is_valid, F.lit(VALID))
             .otherwise(F.lit(INVALID)),
         )
-        .withColumn("has_plays", F.when(F.col("verdict") == VALID, has_plays))
-        .withColumn(
-            "n_plays",
-            F.when(F.col("has_plays"), F.size("_doc.plays")).cast("int"),
-        )
-        .drop("_doc", "_alt")
+        .withColumn("n_plays", F.when(F.col("verdict") == VALID, n_plays).cast("int"))
+        .withColumn("has_plays", F.when(F.col("verdict") == VALID, F.col("n_plays").isNotNull()))
+        .select(*feed.columns, "verdict", "has_plays", "n_plays")
     )
 
 
@@ -193,62 +177,78 @@ def verdicts(feed: DataFrame) -> DataFrame:
     return validate_game_feed(feed).select(VERDICT_COLUMNS).checkpoint(eager=True)
 
 
-def rows_with_verdict(feed: DataFrame, narrow: DataFrame, verdict: str) -> DataFrame:
-    """Raw feed rows, bodies included, whose verdict is `verdict`.
+QUARANTINE_COLUMNS = ["file_name", "game_id", "season", "fetched_at", "status", "verdict", "body"]
+
+
+def rows_not_valid(feed: DataFrame, narrow: DataFrame) -> DataFrame:
+    """Raw feed rows, bodies included, whose verdict is not 'valid', each once.
 
-    Feed rows equal in (game_id, fetched_at) are copies, so joining the raw
-    feed with the distinct keys of those verdicts returns each copy once.
+    Rows equal in file name and fetch time are copies, so the verdicts find
+    their bodies by these in one pass over the feed.
     """
-    keys = narrow.where(F.col("verdict") == verdict).select("game_id", "fetched_at").distinct()
-    return feed.join(keys, ["game_id", "fetched_at"], "left_semi").withColumn("verdict", F.lit(verdict))
+    keys = narrow.where(F.col("verdict") != VALID).select("file_name", "fetched_at", "verdict")
+    keys = keys.dropDuplicates(["file_name", "fetched_at"])
+    return feed.join(keys, ["file_name", "fetched_at"]).dropDuplicates(["file_name", "fetched_at"]).select(QUARANTINE_COLUMNS)
+
+
+def quarantine(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Add rows to a quarantine table; rows of the same fetch that it has stay as they are."""
+    from rinkframe.sources.storage import overwrite_partitions, path_exists
+
+    again = path_exists(spark, path)
+    if again:
+        stored = spark.read.schema(rows.schema).parquet(path)
+        seasons = [r["season"] for r in rows.select("season").distinct().collect()]
+        rows = stored.where(F.col("season").isin(seasons)).unionByName(rows).dropDuplicates(["file_name", "fetched_at"])
+    overwrite_partitions(rows, path, ["season"], cut_lineage=again)
 
 
 def ingest_game_documents(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
     """Land the current version of every fetched game in the games table.
 
     Every body is parsed once for its verdict (kept as a narrow checkpoint).
-    Invalid bodies go to the quarantine table. New candidates are merged with
-    what is stored (latest valid fetch wins) and only the blocks of games they
-    touch are rewritten, through dynamic partition overwrite. Rerunning on the same
-    input rewrites identical partitions; a run stopped mid-write leaves the old
-    partitions in place and the next run completes them.
+    Invalid bodies are added to the quarantine table. New candidates are merged
+    with what is stored (latest valid fetch wins), and only the blocks of games
+    they touch are read and rewritten, through dynamic partition overwrite.
+    Rerunning on the same input rewrites identical partitions; a run stopped
+    mid-write leaves the old partitions in place and the next run completes them.
+
+    `fetch_count` counts the rows of the feed given, so it covers all fetches
+    when the feed is passed whole, as the jobs do; it never falls below what is
+    stored.
     """
     from rinkframe.sources.storage import overwrite_partitions
 
     narrow = verdicts(feed)
-    quarantine = rows_with_verdict(feed, narrow, INVALID).select(
-        "file_name", "game_id", "season", "fetched_at", "status", "verdict", "body"
-    )
-    overwrite_partitions(quarantine, quarantine_path(store), ["season"])
+    invalid = rows_not_valid(feed, narrow.where(F.col("verdict").isin(VALID, INVALID)))
+    quarantine(spark, invalid, quarantine_path(store))
 
     fresh = current_games(feed, narrow)
     merged = merge_latest(_stored_or_empty(spark, store), fresh)
-    to_write = merged.join(touched_blocks(fresh), schemas.GAME_PARTITIONS, "left_semi")
-    overwrite_partitions(to_write, games_path(store), schemas.GAME_PARTITIONS, cut_lineage=True)
+    overwrite_partitions(merged, games_path(store), schemas.GAME_PARTITIONS, cut_lineage=True)
     return read_stored_games(spark, store)
 
 
-def touched_blocks(games: DataFrame) -> DataFrame:
-    """The (season, game_block) partitions that hold the given games."""
-    return games.select(*schemas.GAME_PARTITIONS).distinct()
+def in_touched_blocks(stored: DataFrame, games: DataFrame) -> DataFrame:
+    """Stored rows of the blocks that hold `games`, as a partition filter.
 
+    A block is a thousand game ids, and the id space has some thousand blocks,
+    so their numbers fit in the filter.
+    """
+    blocks = [r["game_block"] for r in games.select("game_block").distinct().collect()]
+    touched = F.col("game_block").isin([block for block in blocks if block is not None])
+    return stored.where(touched | F.col("game_block").isNull() if None in blocks else touched)
 
-def merge_latest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Union two game tables, keeping per game the version with the latest fetch.
 
-    The fetch count of a game present in the fresh input is the fresh one.
-    """
+def merge_latest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The touched blocks of a game table, keeping per game the version with the latest fetch."""
     cols = [f.name for f in schemas.GAMES.fields]
-    both = stored.select(cols).unionByName(fresh.select(cols))
-    newest = both.groupBy("game_id").agg(F.max("fetched_at").alias("_latest"))
-    counts = fresh.select("game_id", F.col("fetch_count").alias("_fresh_count"))
-    picked = (
+    both = in_touched_blocks(stored, fresh).select(cols).unionByName(fresh.select(cols))
+    newest = both.groupBy("game_id").agg(F.max("fetched_at").alias("_latest"), F.max("fetch_count").alias("_fetches"))
+    return (
         both.join(newest, (both["game_id"] == newest["game_id"]) & (both["fetched_at"] == newest["_latest"]))
-        .select(both["*"])
+        .select(both["*"], "_fetches")
         .dropDuplicates(["game_id"])
-    )
-    return (
-        picked.join(counts, "game_id", "left")
-        .withColumn("fetch_count", F.coalesce("_fresh_count", "fetch_count"))
+        .withColumn("fetch_count", F.col("_fetches"))
         .select(cols)
     )

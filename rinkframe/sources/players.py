@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
-from rinkframe.functions.columns import looks_like_json_object
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+from rinkframe.functions.columns import one_json_object
 
 # A player dimension larger than this is joined with a shuffle, not broadcast.
 MAX_BROADCAST_PLAYERS = 2_000_000
@@ -16,12 +14,7 @@ MAX_BROADCAST_PLAYERS = 2_000_000
 
 def valid_profile(status: str = "status", body: str = "body"):
     """A profile fetch is valid when status is 200 and the body is one JSON object."""
-    parsed = F.from_json(body, schemas.ANY_OBJECT, _JSON_OPTIONS)
-    return (
-        (F.col(status) == 200)
-        & looks_like_json_object(body)
-        & F.coalesce(parsed.isNotNull() & parsed[schemas.CORRUPT].isNull(), F.lit(False))
-    )
+    return (F.col(status) == 200) & one_json_object(body, schemas.ANY_OBJECT).isNotNull()
 
 
 def profile_columns(body: str = "body") -> list:

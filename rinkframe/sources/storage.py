@@ -23,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system and is a folder."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def overwrite_partitions(
     df: DataFrame,
     path: str,
@@ -36,13 +43,14 @@ def overwrite_partitions(
     With `cut_lineage` the content is first written to the session's reliable
     checkpoint folder, so it may be computed from the partitions it replaces.
     Rows are clustered by the partition columns first, so each partition is
-    written by few tasks instead of every task writing a small file into it.
+    written by few tasks instead of every task writing a small file into it;
+    adaptive execution splits a partition that is too large for one task.
     """
     if cut_lineage:
         checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     writer = (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
