@@ -75,6 +75,7 @@ class Vocabulary:
         self.bytes = [self.rank(bytes([byte])) for byte in range(256)]
         if size and min(self.bytes) < 0:
             raise ValueError("the vocabulary lacks single bytes")
+        self.pairs = {(a, b): self.rank(bytes([a, b])) for a in range(256) for b in range(256)}
         # The token that two neighbouring tokens make together.
         self.merged = {
             left << 32 | right: rank
@@ -119,22 +120,22 @@ class Vocabulary:
         ids = [self.bytes[byte] for byte in piece]
         # A span runs from its start to after[start] and has ids[start]; -1 where it was merged away.
         after, before = list(range(1, size + 1)), list(range(-1, size))
-        heap = [
-            (rank, at) for at, pair in enumerate(zip(ids, ids[1:])) if (rank := merged(pair[0] << 32 | pair[1], -1)) >= 0
-        ]
+        # Heap entries hold the rank in the high bits and the place in the low ones.
+        heap = [rank << 32 | at for at, rank in enumerate(map(self.pairs.__getitem__, zip(piece, piece[1:]))) if rank >= 0]
         heapify(heap)
         while heap:
-            rank, start = heappop(heap)
+            entry = heappop(heap)
+            rank, start = entry >> 32, entry & 0xFFFFFFFF
             middle = after[start]
-            if ids[start] < 0 or middle == size or merged(ids[start] << 32 | ids[middle], -1) != rank:
+            if ids[start] < 0 or middle == size or merged(ids[start] << 32 | ids[middle]) != rank:
                 continue  # a neighbour has changed since
             end = after[middle]
             ids[start], ids[middle] = rank, -1
             after[start], before[end] = end, start
-            if end < size and (wider := merged(rank << 32 | ids[end], -1)) >= 0:
-                heappush(heap, (wider, start))
-            if start and (wider := merged(ids[before[start]] << 32 | rank, -1)) >= 0:
-                heappush(heap, (wider, before[start]))
+            if end < size and (wider := merged(rank << 32 | ids[end])) is not None:
+                heappush(heap, wider << 32 | start)
+            if start and (wider := merged(ids[before[start]] << 32 | rank)) is not None:
+                heappush(heap, wider << 32 | before[start])
         return [rank for rank in ids if rank >= 0]
 
 

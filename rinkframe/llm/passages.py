@@ -11,18 +11,16 @@ checked, and of each connected group the first piece stays.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkframe.llm.graph import bucket_links, connected_components, spanning_forest
 from rinkframe.llm.storage import stored
+from rinkframe.llm.words import hashed_words, mixed, word_bytes
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -30,77 +28,77 @@ LEAST_SIMILARITY = 0.8
 LEAST_WORDS = 20
 # A cut has the smallest hash among this many words on either side.
 CUT_REACH = 5
-# Odd multipliers and offsets, one pair for each band, from a fixed seed.
+# Odd multipliers for the words of a shingle, and a multiplier and an offset for each band, from fixed seeds.
+_ODD = np.random.default_rng(4).integers(1, 1 << 63, size=SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _BANDS = np.random.default_rng(5).integers(1, 1 << 63, size=(3, 2), dtype=np.uint64) | np.uint64(1)
-_WORDS = re.compile(r"\S+")
-_digest = partial(xxhash.xxh3_64_intdigest, seed=11)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ values >> np.uint64(32)
+_WORD_BYTES = word_bytes(b" \t\n\r\v\f")
 
 
 def _shingles(words: np.ndarray) -> np.ndarray:
-    """Hash of the words from each place on: five, or fewer at the end."""
+    """Hash of the five words from each place on; the last four places have fewer."""
     hashes = np.zeros(words.size, dtype=np.uint64)
     for offset in range(SHINGLE_WORDS):
-        hashes[:words.size - offset] += words[offset:] * _mix(np.array([offset + 1], dtype=np.uint64))
-    return _mix(hashes)
+        hashes[:max(0, words.size - offset)] += words[offset:] * _ODD[offset]
+    return mixed(hashes)
 
 
-def _cuts(words: np.ndarray) -> np.ndarray:
-    """Numbers of the words that begin a piece."""
-    padded = np.pad(words, CUT_REACH, constant_values=np.iinfo(np.uint64).max)
-    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * CUT_REACH + 1)
-    smallest = np.flatnonzero(around.min(axis=1) == words) + 1
-    return np.concatenate([[0], smallest[smallest < words.size]])
+def _piece_starts(words: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
+    """Numbers of the words that begin a piece: after a cut, or first in their paragraph."""
+    least = np.ones(words.size, dtype=bool)
+    for reach in range(1, CUT_REACH + 1):
+        if reach < words.size:
+            apart = paragraphs[reach:] != paragraphs[:-reach]
+            least[reach:] &= apart | (words[reach:] <= words[:-reach])
+            least[:-reach] &= apart | (words[:-reach] <= words[reach:])
+    return np.flatnonzero(np.concatenate([[True], least[:-1] | (paragraphs[1:] != paragraphs[:-1])]))
 
 
-def cut_pieces(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places, identity and band values of the pieces of `text`.
+def cut_pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, places, identity and band values of the pieces of `texts`.
 
     Places are start and end in code points and the numbers of the first word
     and of the one after the last. Pieces of fewer than five words say too
     little and are left out.
     """
-    starts, ends, hashes = [], [], []
-    line_starts = [0]
-    for paragraph in re.finditer(r"[^\n]+", text):
-        for word in _WORDS.finditer(text, paragraph.start(), paragraph.end()):
-            starts.append(word.start())
-            ends.append(word.end())
-            hashes.append(_digest(word.group()))
-        line_starts.append(len(starts))
-    if len(starts) < SHINGLE_WORDS:
-        return np.zeros((4, 0), np.int32), np.zeros(0, np.int64), np.zeros((0, len(_BANDS)), np.int64)
-    words = np.array(hashes, dtype=np.uint64)
-    first = np.union1d(_cuts(words), line_starts)
-    first = first[first < words.size]
+    sizes = np.array([len(text.encode()) + 1 for text in texts])
+    data = np.frombuffer("\n".join([*texts, ""]).encode(), dtype=np.uint8)
+    starts, ends, words = hashed_words(data, _WORD_BYTES)
+    if words.size < SHINGLE_WORDS:
+        none = np.zeros(0, np.int64)
+        return none, np.zeros((4, 0), np.int32), none, np.zeros((0, len(_BANDS)), np.int64)
+    first = _piece_starts(words, np.searchsorted(np.flatnonzero(data == ord("\n")), starts))
     last = np.append(first[1:], words.size)
     long = last - first >= SHINGLE_WORDS
     first, last = first[long], last[long]
     shingles = _shingles(words)
     # reduceat takes turns: the shingles that lie in a piece, then those that cross into the next.
     turns = np.column_stack([first, last - SHINGLE_WORDS + 1]).ravel()
-    identity = np.add.reduceat(_mix(shingles + np.uint64(1)), turns)[::2] if first.size else shingles[:0]
-    bands = [np.minimum.reduceat(_mix(shingles * a + b), turns)[::2] if first.size else shingles[:0] for a, b in _BANDS]
-    places = np.array([np.array(starts)[first], np.array(ends)[last - 1], first, last], dtype=np.int32)
-    return places, identity.view(np.int64), np.column_stack(bands).view(np.int64)
-
-
-def _piece_table(rows: DataFrame) -> DataFrame:
+    fold = lambda reduce, values: reduce.reduceat(values, turns)[::2] if turns.size else values[:0]
+    identity = fold(np.add, mixed(shingles + np.uint64(1)))
+    bands = np.column_stack([fold(np.minimum, mixed(shingles * a + b)) for a, b in _BANDS])
+    begins = np.cumsum(sizes) - sizes
+    owners = np.searchsorted(begins, starts[first], side="right") - 1
+    # Bytes that begin a code point, counted up to each place.
+    points = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+    words_before = np.searchsorted(starts, begins)[owners]
+    start, end = points[starts[first]] - points[begins[owners]], points[ends[last - 1]] - points[begins[owners]]
+    places = np.array([start, end, first - words_before, last - words_before], dtype=np.int32)
+    return owners, places, identity.view(np.int64), bands.view(np.int64)
+
+
+def _piece_table(rows: DataFrame, rows_at_once: int = 64) -> DataFrame:
     schema = "doc_id long, digest long, start int, end int, first int, last int, node long, bands array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, text in enumerate(batch["text"]):
-                places, identity, bands = cut_pieces(text.as_py())
-                offsets = pa.array(np.arange(identity.size + 1, dtype=np.int32) * len(_BANDS))
-                owner = {name: pa.repeat(batch[name][at], identity.size) for name in ("doc_id", "digest")}
+        for whole in batches:
+            for begin in range(0, whole.num_rows, rows_at_once):
+                batch = whole.slice(begin, rows_at_once)
+                owners, places, identity, bands = cut_pieces(batch["text"].to_pylist())
+                owner, offsets = pa.array(owners), pa.array(np.arange(owners.size + 1, dtype=np.int32) * len(_BANDS))
                 yield pa.record_batch({
-                    **owner, **dict(zip(("start", "end", "first", "last"), map(pa.array, places))),
-                    "node": pa.array(identity), "bands": pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())),
+                    "doc_id": batch["doc_id"].take(owner), "digest": batch["digest"].take(owner),
+                    **dict(zip(("start", "end", "first", "last"), map(pa.array, places))), "node": pa.array(identity),
+                    "bands": pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(bands).ravel())),
                 })
 
     return rows.mapInArrow(run, schema)
