@@ -44,6 +44,21 @@ def spanning_forest(size: int, near: Near) -> list[tuple[int, int]]:
     return links
 
 
+def near_prints_forest(prints: np.ndarray, max_bits: int, near: Near) -> list[tuple[int, int]]:
+    """`spanning_forest` of fingerprints, for a `near` that only holds within `max_bits` bits.
+
+    Most fingerprints of a bucket have no other that near; comparing all at once
+    sets them aside before the search goes item by item.
+    """
+    close = [
+        np.count_nonzero(np.bitwise_count(prints[at:at + 256, None] ^ prints) <= max_bits, axis=1) > 1
+        for at in range(0, prints.size, 256)
+    ]
+    kept = np.flatnonzero(np.concatenate(close))
+    links = spanning_forest(kept.size, lambda node, rest: near(int(kept[node]), kept[rest]))
+    return [(int(kept[a]), int(kept[b])) for a, b in links]
+
+
 def groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...] = ("bucket", "cell")) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups, from rows sorted by `keys`, with the bounds of each group."""
     held = None

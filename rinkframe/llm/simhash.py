@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkframe.llm.graph import bucket_links, connected_components, spanning_forest
+from rinkframe.llm.graph import bucket_links, connected_components, near_prints_forest
 from rinkframe.llm.storage import stored
 
 HASH_SEED = 42
@@ -104,7 +104,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             hit[hit] = np.bitwise_count(differing[hit]) <= max_bits
             return hit
 
-        return spanning_forest(prints.size, near)
+        return near_prints_forest(prints, max_bits, near)
 
     return bucket_links(postings, find_links)
 
