@@ -72,10 +72,15 @@ def learn_profiles(labelled: DataFrame, grams: int = PROFILE_GRAMS, docs_per_lan
     hash of doc_id. Rows without text or language teach nothing. The result has
     `grams` numbers for each language, however large the table.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # Twice as many as wanted, by their even hashes, so that no task sorts a whole language.
+    # Languages are few: their profiles, which are larger, are collected below.
+    share = 2 * docs_per_language / F.count("*")
+    shares = known.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("last_hash"))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
     chosen = (
-        labelled.where("lang is not null and text is not null")
-        .select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+        known.join(F.broadcast(shares), "lang").where(F.col("hash") <= F.col("last_hash"))
+        .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= docs_per_language).select("doc_id", "lang").distinct()
     )
     sample = labelled.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
