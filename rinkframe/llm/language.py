@@ -83,7 +83,8 @@ def learn_profiles(labelled: DataFrame, grams: int = PROFILE_GRAMS, docs_per_lan
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= docs_per_language).select("doc_id", "lang").distinct()
     )
-    sample = labelled.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
+    # `docs_per_language` bounds the chosen ids, so the texts need no shuffle to meet them.
+    sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
