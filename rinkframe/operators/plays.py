@@ -59,6 +59,8 @@ def explode_plays(games: DataFrame) -> DataFrame:
         d["shotType"].alias("shot_type"),
         F.coalesce(d["shootingPlayerId"], d["scoringPlayerId"]).alias("shooter_id"),
         d["goalieInNetId"].alias("goalie_id"),
+        p["periodDescriptor"]["periodType"].alias("period_type"),
+        p["homeTeamDefendingSide"].alias("home_side"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rinkframe import schemas
 from rinkframe.functions.columns import (
+    NET_X,
     distance_to_nearer_net,
     empty_net_flag,
     game_block_of,
@@ -90,6 +91,25 @@ def located_shots(shots: DataFrame) -> DataFrame:
     return shots.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
+def orient_shots(shots: DataFrame) -> DataFrame:
+    """Located shots turned so that the net they attack is at (89, 0), with distance and angle to it.
+
+    `home_side` is the side the home team defends; without it the four measures
+    are NULL. The angle is 0 straight in front of the net, 90 on the goal line
+    and larger behind it, and NULL for a shot from the net itself.
+    """
+    home_net = F.when(F.col("home_side") == "right", 1).when(F.col("home_side") == "left", -1)
+    attacked = F.when(F.col("is_home"), -home_net).otherwise(home_net)
+    turned = lambda c: F.when(attacked == 1, F.col(c)).when(attacked == -1, F.lit(0.0) - F.col(c))
+    depth, side = F.lit(NET_X) - F.col("attack_x"), F.abs("attack_y")
+    return (
+        located_shots(shots).withColumn("attack_x", turned("x")).withColumn("attack_y", turned("y"))
+        .withColumn("distance", F.sqrt(depth * depth + side * side))
+        .withColumn("angle", F.when(F.col("distance") > 0, F.degrees(F.atan2(side, depth))))
+        .select("game_id", "play_idx", "season", "team", "event_type", "attack_x", "attack_y", "distance", "angle")
+    )
+
+
 def filter_game_type(shots: DataFrame, game_type: str = "02") -> DataFrame:
     """Shots of one game type by digits 5 and 6 of the game id ('02' regular, '03' playoffs)."""
     return shots.where(game_type_of("game_id") == game_type)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rinkframe.operators import games as game_ops
 from rinkframe.operators import plays as play_ops
-from rinkframe.operators import scoring, sequences, shots as shot_ops, spatial
+from rinkframe.operators import scoring, seasons as season_ops, sequences, shots as shot_ops, spatial
 from rinkframe.plans.context import FeedContext
 from rinkframe.sources import archive, manifest
 from rinkframe.sources import games as game_store
@@ -267,6 +267,12 @@ def located_shots(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def orient_shots(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Located shots turned towards the net they really attack."""
+    plays = FeedContext(spark, source_dir, seasons=seasons).plays
+    return shot_ops.orient_shots(shot_ops.with_team(play_ops.filter_shots(plays)))
+
+
 def filter_game_type(spark: SparkSession, source_dir: str, game_type: str = "02") -> DataFrame:
     """Shots of one game type."""
     return shot_ops.filter_game_type(FeedContext(spark, source_dir).shots, game_type).select(
@@ -411,6 +417,22 @@ def shot_distance_quantiles(
     return scoring.shot_distance_quantiles(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
+def season_standings(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Teams of each season ranked by points."""
+    return season_ops.season_standings(FeedContext(spark, source_dir, seasons=seasons).games)
+
+
+def player_season_stats(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Each player's season record from all kinds of plays."""
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
+    return season_ops.player_season_stats(ctx.games, ctx.players)
+
+
+def team_strength_rates(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Each team's shots and goals per hour in each manpower situation."""
+    return season_ops.team_strength_rates(FeedContext(spark, source_dir, seasons=seasons).plays)
+
+
 # --------------------------------------------------------------- sequences
 
 

@@ -80,8 +80,9 @@ PLAY = _struct(
     ("eventId", T.LongType()),
     ("sortOrder", T.IntegerType()),
     ("timeInPeriod", T.StringType()),
-    ("periodDescriptor", _struct(("number", T.IntegerType()))),
+    ("periodDescriptor", _struct(("number", T.IntegerType()), ("periodType", T.StringType()))),
     ("situationCode", T.StringType()),
+    ("homeTeamDefendingSide", T.StringType()),
     ("typeDescKey", T.StringType()),
     ("details", PLAY_DETAILS),
 )
@@ -100,6 +101,27 @@ GAME_DOCUMENT = _struct(
     ("plays", T.ArrayType(PLAY)),
 )
 
+# How a final game ended.
+GAME_RESULT = _struct(
+    ("gameOutcome", _struct(("lastPeriodType", T.StringType()))),
+    ("homeTeam", TEAM),
+    ("awayTeam", TEAM),
+)
+
+# The players that plays of any type name, and the minutes of a penalty.
+PLAY_ROLES = _struct(
+    ("plays", T.ArrayType(_struct(
+        ("typeDescKey", T.StringType()),
+        ("details", _struct(
+            ("duration", T.IntegerType()),
+            *[(name, T.LongType()) for name in (
+                "shootingPlayerId", "scoringPlayerId", "assist1PlayerId", "assist2PlayerId", "hittingPlayerId",
+                "blockingPlayerId", "playerId", "winningPlayerId", "losingPlayerId", "committedByPlayerId",
+            )],
+        )),
+    ))),
+)
+
 PLAYER_PROFILE = _struct(
     ("playerId", T.LongType()),
     ("firstName", _named_text()),
