@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ PLAY_COLUMNS = [
 ]
 
 
-def explode_plays(games: DataFrame) -> DataFrame:
-    """One row per play of every current game, with the game and both teams.
+def explode_plays(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per play of every game, with the game, both teams and the columns of `games` to `keep`.
 
     `play_idx` is the zero-based array position. Games with an empty or absent
     array add nothing. The explode runs inside the scan stage: no shuffle.
@@ -34,6 +36,7 @@ def explode_plays(games: DataFrame) -> DataFrame:
         doc["awayTeam"]["id"].alias("away_team_id"),
         doc["homeTeam"]["name"]["default"].alias("home_team"),
         doc["awayTeam"]["name"]["default"].alias("away_team"),
+        *keep,
         F.posexplode(doc["plays"]).alias("play_idx", "p"),
     )
     p = F.col("p")
@@ -61,6 +64,7 @@ def explode_plays(games: DataFrame) -> DataFrame:
         d["goalieInNetId"].alias("goalie_id"),
         p["periodDescriptor"]["periodType"].alias("period_type"),
         p["homeTeamDefendingSide"].alias("home_side"),
+        *keep,
     )
 
 

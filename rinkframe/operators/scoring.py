@@ -7,6 +7,9 @@ large share of all shots) is combined before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -255,3 +258,27 @@ def shot_distance_quantiles(shots: DataFrame, accuracy: int = 10_000) -> DataFra
         F.percentile_approx(d, 0.5, accuracy).alias("p50"),
         F.percentile_approx(d, 0.9, accuracy).alias("p90"),
     )
+
+
+def season_scoring_report(shots: DataFrame, seasons: Sequence[int]) -> DataFrame:
+    """Rates by shot type, by distance and by both, with the change from the next lower listed season.
+
+    `rate_change` is NULL where that season lacks the item or either rate.
+    """
+    listed = sorted({int(season) for season in seasons})
+    charts = {
+        "shot_type": (shot_type_summary(shots), F.col("shot_type")),
+        "distance": (goal_rate_by_distance_bin(shots), F.col("bin_lo").cast("string")),
+        "type_distance": (goal_rate_by_type_distance(shots), F.concat_ws(":", "shot_type", "bin_lo")),
+    }
+    rows = reduce(DataFrame.unionByName, [
+        rates.select("season", F.lit(chart).alias("chart"), item.alias("item"), "shots", "goals", "goal_rate")
+        for chart, (rates, item) in charts.items()
+    ])
+    # One row per season in each window.
+    order = Window.partitionBy("chart", "item").orderBy("season")
+    position = F.array_position(F.array(*map(F.lit, listed)), F.col("season"))
+    follows = position - F.lag(position).over(order) == 1
+    return rows.where(F.col("season").isin(listed)).withColumn(
+        "rate_change", F.when(follows, F.col("goal_rate") - F.lag("goal_rate").over(order))
+    )

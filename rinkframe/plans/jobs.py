@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rinkframe.operators import games as game_ops
 from rinkframe.operators import plays as play_ops
-from rinkframe.operators import scoring, seasons as season_ops, sequences, shots as shot_ops, spatial
+from rinkframe.operators import corrections, scoring, seasons as season_ops, sequences, shots as shot_ops, spatial
 from rinkframe.plans.context import FeedContext
 from rinkframe.sources import archive, manifest
 from rinkframe.sources import games as game_store
@@ -433,6 +433,22 @@ def team_strength_rates(spark: SparkSession, source_dir: str, seasons: Sequence[
     return season_ops.team_strength_rates(FeedContext(spark, source_dir, seasons=seasons).plays)
 
 
+def game_correction_log(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Plays that a later fetch changed, added or removed after their game was final."""
+    return corrections.game_correction_log(FeedContext(spark, source_dir, seasons=seasons).validated)
+
+
+def season_scoring_report(
+    spark: SparkSession, source_dir: str, seasons: Sequence[int] = (2018, 2019, 2020)
+) -> DataFrame:
+    """Scoring of the listed seasons and its change between them; their shot maps are written too."""
+    ctx = FeedContext(spark, source_dir, seasons=seasons)
+    shots = ctx.checkpointed(ctx.shots)
+    maps = spatial.team_shot_map(ctx.checkpointed(spatial.attacking_half_shots(shots)))
+    overwrite_partitions(maps, f"{ctx.store}/team_shot_map", ["season"])
+    return scoring.season_scoring_report(shots, seasons)
+
+
 # --------------------------------------------------------------- sequences
 
 
