@@ -175,13 +175,14 @@ class Encoder:
 def encode_texts(docs: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """(`doc_id`, `ids`) per row of `docs`; a null text counts as empty.
 
-    The vocabulary, whose size the rank file fixes, is broadcast.
+    The vocabulary, whose size the rank file fixes, is broadcast. A worker keeps
+    its copy between tasks, and with it the pre-tokens it has merged.
     """
-    vocabulary = Vocabulary(read_ranks(rank_file or default_rank_file()))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoder = Encoder(Vocabulary(read_ranks(rank_file or default_rank_file())), pattern)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, pattern)
+        encoder = shared.value
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(start, ROWS)
