@@ -128,32 +128,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.xxhash64("text"))
     pieces = stored(_piece_table(rows))
-    shared = (
-        pieces.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count("*").alias("times"))
-        .where("times > 1").select("band")
+    bands = pieces.select("node", F.explode("bands").alias("bucket"))
+    # A band held by a single distinct piece joins nothing.
+    several = stored(
+        bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        .where("low != high").select("bucket")
     )
+    meeting = stored(bands.join(several, "bucket", "left_semi").distinct())
+    repeated = pieces.groupBy("node").agg(F.count("*").alias("times")).where("times > 1").select("node")
+    # Every occurrence of a piece that stands elsewhere too or shares a band with another.
+    wanted = stored(meeting.select("node").union(repeated).distinct())
+    occurrences = stored(pieces.drop("bands").join(wanted, "node", "left_semi").distinct())
     place = F.struct("doc_id", "digest", "start")
-    # Every occurrence of a piece that shares a band with another occurrence.
-    meeting = stored(
-        pieces.withColumn("band", F.explode("bands")).drop("bands").join(shared, "band", "left_semi")
-    )
-    distinct = meeting.groupBy("node").agg(
-        F.min(F.struct("doc_id", "digest", "start", "end")).alias("first"), F.collect_set("band").alias("bands")
-    )
-    # A band held by a single distinct piece joins nothing.
-    several = meeting.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    fuzzy = stored(
-        distinct.select("node", "first.*", F.explode("bands").alias("bucket"))
-        .join(several.select(F.col("band").alias("bucket")), "bucket", "left_semi")
-        .withColumnsRenamed({"doc_id": "_id", "digest": "_digest"})
+    first = occurrences.join(meeting.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min(F.struct(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "start", "end")).alias("first")
     )
+    fuzzy = stored(meeting.join(first, "node").select("bucket", "node", "first.*"))
     texts = stored(
         fuzzy.join(rows, F.col("_id").eqNullSafe(rows["doc_id"]) & (F.col("_digest") == rows["digest"]))
         .select("bucket", "node", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text"))
         .distinct()
     )
     components = connected_components(bucket_links(texts, _similar_links))
-    occurrences = meeting.drop("band").distinct()
     grouped = occurrences.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     kept = grouped.groupBy("component").agg(F.min(place).alias("kept"))
     lost = grouped.join(kept, "component").where(~place.eqNullSafe(F.col("kept")))
