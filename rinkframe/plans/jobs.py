@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rinkframe.operators import games as game_ops
 from rinkframe.operators import plays as play_ops
-from rinkframe.operators import corrections, scoring, seasons as season_ops, sequences, shots as shot_ops, spatial
+from rinkframe.operators import corrections, expected_goals as chances, scoring, seasons as season_ops, sequences, shots as shot_ops, spatial
 from rinkframe.plans.context import FeedContext
 from rinkframe.sources import archive, manifest
 from rinkframe.sources import games as game_store
@@ -326,6 +326,11 @@ def shot_type_summary(
     return scoring.shot_type_summary(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
+def expected_goals(spark: SparkSession, source_dir: str, holdout_season: int = 2023) -> DataFrame:
+    """Every shot with its chance of becoming a goal, learned from the seasons before `holdout_season`."""
+    return chances.expected_goals(FeedContext(spark, source_dir).shots, holdout_season)
+
+
 def rank_shot_types(
     spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
 ) -> DataFrame:
@@ -628,6 +633,15 @@ def live_game_scoreboard(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stream_goal_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every goal as the first snapshot to show it announced it, with those later taken back marked."""
+    from rinkframe.streaming import feeds as streams
+
+    ctx = FeedContext(spark, source_dir)
+    _await(streams.stream_goal_alerts(spark, source_dir, ctx.store))
+    return streams.goal_alerts(spark.read.parquet(streams.goal_sightings_path(ctx.store)))
+
+
 # ----------------------------------------------------------------- refresh
 
 

@@ -101,6 +101,21 @@ GAME_DOCUMENT = _struct(
     ("plays", T.ArrayType(PLAY)),
 )
 
+# A goal as a snapshot of its game shows it.
+GOAL_PLAY = _struct(
+    ("eventId", T.LongType()),
+    ("typeDescKey", T.StringType()),
+    ("timeInPeriod", T.StringType()),
+    ("periodDescriptor", _struct(("number", T.IntegerType()))),
+    ("details", _struct(
+        ("eventOwnerTeamId", T.LongType()),
+        ("shootingPlayerId", T.LongType()),
+        ("scoringPlayerId", T.LongType()),
+        ("homeScore", T.IntegerType()),
+        ("awayScore", T.IntegerType()),
+    )),
+)
+
 # How a final game ended.
 GAME_RESULT = _struct(
     ("gameOutcome", _struct(("lastPeriodType", T.StringType()))),

@@ -231,3 +231,25 @@ def test_block_emptied_when_its_only_game_loses_every_shot(spark, fresh_store):
 
     assert run(golden.game_document(game_id=20160207001)).count() == 10
     assert run(golden.game_document(game_id=20160207001, shots=[], with_extras=True)).count() == 0
+
+
+def test_goal_alerts_do_not_depend_on_arrival(spark, fresh_store, small_dir):
+    import os
+
+    games_dir = os.path.join(fresh_store, "goal_feed_files")
+    assert _arriving_newest_first(spark, small_dir, games_dir, "game_feed", schemas.GAME_FEED) > 1
+    out = os.path.join(fresh_store, "goals")
+    for _ in range(2):  # the second start has nothing new to read
+        streams.stream_goal_alerts(spark, games_dir, out, max_files=1, pattern="part-*.parquet").awaitTermination()
+    alerts = streams.goal_alerts(spark.read.parquet(streams.goal_sightings_path(out)))
+    assert _sorted(alerts) == _sorted(jobs.stream_goal_alerts(spark, small_dir))
+
+
+def test_goal_taken_back_is_marked(spark, fresh_store):
+    with_goals = golden.feed_row(golden.game_document(), at=dt.datetime(2024, 1, 1))
+    without = golden.feed_row(golden.game_document(shots=[], with_extras=False), at=dt.datetime(2024, 1, 2))
+    for number, row in enumerate([without, with_goals, with_goals]):
+        streams.upsert_goal_sightings(spark.createDataFrame([row], schemas.GAME_FEED), number, fresh_store)
+    alerts = streams.goal_alerts(spark.read.parquet(streams.goal_sightings_path(fresh_store))).collect()
+    assert alerts and all(r["retracted"] and r["first_seen_at"] == dt.datetime(2024, 1, 1) for r in alerts)
+    assert len({r["event_id"] for r in alerts}) == len(alerts)
