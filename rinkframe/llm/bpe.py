@@ -13,7 +13,6 @@ import os
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -154,22 +153,30 @@ def _parts(text: str) -> Iterator[str]:
 _CUT = regex.compile(r"(?<=\S) (?=\p{L})")
 
 
+class _Remembered(dict):
+    """Ids of pre-tokens as packed integers, found on first use."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self[piece] = array("i", self.vocabulary.encode(piece.encode())).tobytes()
+        return packed
+
+
 class Encoder:
     """Encodes texts and remembers the pre-tokens it has seen, up to a bound."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self.vocabulary = vocabulary
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _Remembered(vocabulary)
 
     def encode_into(self, text: str, ids: array) -> None:
         for part in _parts(text):
-            pieces = self.split(part)
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            for piece in set(pieces).difference(self.known):
-                self.known[piece] = tuple(self.vocabulary.encode(piece.encode()))
-            ids.extend(chain.from_iterable(map(self.known.__getitem__, pieces)))
+            ids.frombytes(b"".join(map(self.known.__getitem__, self.split(part))))
 
 
 def encode_texts(docs: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
