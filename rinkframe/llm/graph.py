@@ -106,7 +106,7 @@ def bucket_links(
     find_links: Callable[[dict[str, np.ndarray]], list[tuple[int, int]]],
     block_rows: int = 2048,
 ) -> DataFrame:
-    """Spanning links (`left`, `right`) within each bucket of `postings`.
+    """Spanning links (`bucket`, `left`, `right`) within each bucket of `postings`.
 
     `postings` holds `bucket` and `node`, both long, and whatever `find_links`
     compares; it gets the columns of one group as arrays.
@@ -116,16 +116,18 @@ def bucket_links(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in groups(batches):
             columns = {name: table[name].to_numpy() for name in compared}
-            left, right = [], []
+            buckets = table["bucket"].to_numpy()
+            within, left, right = [], [], []
             for start, end in zip(bounds[:-1], bounds[1:]):
                 if end - start > 1:
                     group = {name: column[start:end] for name, column in columns.items()}
                     for a, b in find_links(group):
+                        within.append(buckets[start])
                         left.append(group["node"][a])
                         right.append(group["node"][b])
-            yield pa.record_batch({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
+            yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in (("bucket", within), ("left", left), ("right", right))})
 
-    return in_bounded_groups(postings, "node", block_rows).mapInArrow(search, "left long, right long")
+    return in_bounded_groups(postings, "node", block_rows).mapInArrow(search, "bucket long, left long, right long")
 
 
 def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
