@@ -76,9 +76,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     stretches = hits.groupBy("doc_id", "item_id", "shift").agg(
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
-    one_sided = lambda side: F.size(F.array_distinct(F.col(f"slots.{side}"))) == F.size("slots")
+    # Different values of an item may become the same one in the document.
+    fitting = F.size(F.array_distinct(F.col("slots.item"))) == F.size("slots")
     return (
-        stretches.where(one_sided("item") & one_sided("doc"))
+        stretches.where(fitting)
         .withColumn("same", F.forall("slots", lambda pair: pair["item"] == pair["doc"]))
         .select("doc_id", "item_id", "same", F.explode("places").alias("place"))
         .groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("found"), F.min("same").alias("same_values"))
