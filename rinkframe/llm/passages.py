@@ -7,6 +7,9 @@ Pieces get MinHash signatures over five-word shingles. Bands of one value each
 keep recall high: two pieces with a Jaccard similarity of 0.8 miss all three
 bands in 0.8 % of cases. Pieces that collide have their exact similarity
 checked, and of each connected group the first piece stays.
+
+Whole paragraphs are compared in the same way, among themselves: a changed word
+can sink a piece of a dozen words, but not the paragraph around it.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ CUT_REACH = 5
 # Odd multipliers for the words of a shingle, and a multiplier and an offset for each band, from fixed seeds.
 _ODD = np.random.default_rng(4).integers(1, 1 << 63, size=SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _BANDS = np.random.default_rng(5).integers(1, 1 << 63, size=(3, 2), dtype=np.uint64) | np.uint64(1)
+# Sets whole paragraphs apart from pieces with the same words.
+_WHOLE = np.uint64(0xA0761D6478BD642F)
 _WORD_BYTES = word_bytes(b" \t\n\r\v\f")
 
 
@@ -53,22 +58,25 @@ def _piece_starts(words: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], least[:-1] | (paragraphs[1:] != paragraphs[:-1])]))
 
 
-def cut_pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, places, identity and band values of the pieces of `texts`.
+def cut_pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, places, identity, band values and kind of the pieces and whole paragraphs of `texts`.
 
     Places are start and end in code points and the numbers of the first word
-    and of the one after the last. Pieces of fewer than five words say too
-    little and are left out.
+    and of the one after the last. The kind is true for whole paragraphs. Fewer
+    than five words say too little and are left out.
     """
     sizes = np.array([len(text.encode()) + 1 for text in texts])
     data = np.frombuffer("\n".join([*texts, ""]).encode(), dtype=np.uint8)
     starts, ends, words = hashed_words(data, _WORD_BYTES)
     if words.size < SHINGLE_WORDS:
         none = np.zeros(0, np.int64)
-        return none, np.zeros((4, 0), np.int32), none, np.zeros((0, len(_BANDS)), np.int64)
-    first = _piece_starts(words, np.searchsorted(np.flatnonzero(data == ord("\n")), starts))
-    last = np.append(first[1:], words.size)
+        return none, np.zeros((4, 0), np.int32), none, np.zeros((0, len(_BANDS)), np.int64), np.zeros(0, bool)
+    paragraphs = np.searchsorted(np.flatnonzero(data == ord("\n")), starts)
+    pieces, wholes = _piece_starts(words, paragraphs), np.flatnonzero(np.diff(paragraphs, prepend=-1))
+    first = np.concatenate([pieces, wholes])
+    last = np.concatenate([pieces[1:], [words.size], wholes[1:], [words.size]])
     long = last - first >= SHINGLE_WORDS
+    whole = np.repeat([False, True], [pieces.size, wholes.size])[long]
     first, last = first[long], last[long]
     shingles = _shingles(words)
     # reduceat takes turns: the shingles that lie in a piece, then those that cross into the next.
@@ -76,6 +84,7 @@ def cut_pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     fold = lambda reduce, values: reduce.reduceat(values, turns)[::2] if turns.size else values[:0]
     identity = fold(np.add, mixed(shingles + np.uint64(1)))
     bands = np.column_stack([fold(np.minimum, mixed(shingles * a + b)) for a, b in _BANDS])
+    identity[whole], bands[whole] = mixed(identity[whole] ^ _WHOLE), mixed(bands[whole] ^ _WHOLE)
     begins = np.cumsum(sizes) - sizes
     owners = np.searchsorted(begins, starts[first], side="right") - 1
     # Bytes that begin a code point, counted up to each place.
@@ -83,22 +92,23 @@ def cut_pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     words_before = np.searchsorted(starts, begins)[owners]
     start, end = points[starts[first]] - points[begins[owners]], points[ends[last - 1]] - points[begins[owners]]
     places = np.array([start, end, first - words_before, last - words_before], dtype=np.int32)
-    return owners, places, identity.view(np.int64), bands.view(np.int64)
+    return owners, places, identity.view(np.int64), bands.view(np.int64), whole
 
 
 def _piece_table(rows: DataFrame, rows_at_once: int = 64) -> DataFrame:
-    schema = "doc_id long, digest long, start int, end int, first int, last int, node long, bands array<long>"
+    schema = "doc_id long, digest long, start int, end int, first int, last int, node long, bands array<long>, whole boolean"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for begin in range(0, whole.num_rows, rows_at_once):
                 batch = whole.slice(begin, rows_at_once)
-                owners, places, identity, bands = cut_pieces(batch["text"].to_pylist())
+                owners, places, identity, bands, whole_paragraph = cut_pieces(batch["text"].to_pylist())
                 owner, offsets = pa.array(owners), pa.array(np.arange(owners.size + 1, dtype=np.int32) * len(_BANDS))
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].take(owner), "digest": batch["digest"].take(owner),
                     **dict(zip(("start", "end", "first", "last"), map(pa.array, places))), "node": pa.array(identity),
                     "bands": pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(bands).ravel())),
+                    "whole": pa.array(whole_paragraph),
                 })
 
     return rows.mapInArrow(run, schema)
@@ -167,7 +177,8 @@ def _stretches(pieces: Column) -> Column:
     def join(done: Column, piece: Column) -> Column:
         previous = F.get(done, F.size(done) - 1)
         longer = F.struct(
-            previous["first"].alias("first"), piece["last"].alias("last"), previous["start"].alias("start"), piece["end"].alias("end")
+            previous["first"].alias("first"), F.greatest(previous["last"], piece["last"]).alias("last"),
+            previous["start"].alias("start"), F.greatest(previous["end"], piece["end"]).alias("end"),
         )
         near = piece["first"] - previous["last"] < SHINGLE_WORDS
         return F.when(near, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
