@@ -27,7 +27,7 @@ from rinkframe.llm.words import hashed_words, mixed, word_bytes
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-# Repeated pieces count from this many words in a row; less is a phrase or a notice.
+# Repeated pieces inside a paragraph count from this many words in a row; less is a phrase.
 LEAST_WORDS = 20
 # A cut has the smallest hash among this many words on either side.
 CUT_REACH = 5
@@ -129,8 +129,9 @@ def _similar_links(group: dict[str, np.ndarray]) -> list[tuple[int, int]]:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(`doc_id`, `digest`, `spans`) of documents with passages that stand earlier too.
 
-    `spans` are structs of `start` and `end` in code points, in order, of twenty
-    words at least; gaps of up to four words in a passage go with it. The first
+    `spans` are structs of `start` and `end` in code points, in order: whole
+    paragraphs of five words or more, and passages of twenty words at least;
+    gaps of up to four words in a passage go with it. The first
     occurrence, by doc_id and place, is not among them. A null text is empty and
     has none; rows with equal doc_id and text are one document, and `digest`
     tells texts apart that share a doc_id.
@@ -164,14 +165,22 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     kept = grouped.groupBy("component").agg(F.min(place).alias("kept"))
     lost = grouped.join(kept, "component").where(~place.eqNullSafe(F.col("kept")))
     pieces_lost = F.array_sort(F.collect_set(F.struct("first", "last", "start", "end")))
+    paragraphs_lost = F.collect_set(F.when(F.col("whole"), F.struct("first", "last", "start", "end")))
     return (
-        lost.groupBy("doc_id", "digest").agg(pieces_lost.alias("pieces"))
-        .select("doc_id", "digest", _stretches(F.col("pieces")).alias("spans")).where(F.size("spans") > 0)
+        lost.groupBy("doc_id", "digest").agg(pieces_lost.alias("pieces"), paragraphs_lost.alias("paragraphs"))
+        .select("doc_id", "digest", _spans(F.col("pieces"), F.col("paragraphs")).alias("spans")).where(F.size("spans") > 0)
     )
 
 
-def _stretches(pieces: Column) -> Column:
-    """Pieces joined where fewer than five words part them; only long enough ones stay."""
+def _spans(pieces: Column, paragraphs: Column) -> Column:
+    """Long enough stretches of `pieces`, and all `paragraphs` whatever their length."""
+    long = F.filter(_joined(pieces, SHINGLE_WORDS - 1), lambda s: s["last"] - s["first"] >= LEAST_WORDS)
+    spans = _joined(F.array_sort(F.concat(long, paragraphs)), 0)
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+
+
+def _joined(pieces: Column, gap: int) -> Column:
+    """Sorted pieces joined where at most `gap` words part them."""
     none = F.expr("cast(array() as array<struct<first:int,last:int,start:int,end:int>>)")
 
     def join(done: Column, piece: Column) -> Column:
@@ -180,10 +189,9 @@ def _stretches(pieces: Column) -> Column:
             previous["first"].alias("first"), F.greatest(previous["last"], piece["last"]).alias("last"),
             previous["start"].alias("start"), F.greatest(previous["end"], piece["end"]).alias("end"),
         )
-        near = piece["first"] - previous["last"] < SHINGLE_WORDS
+        near = piece["first"] - previous["last"] <= gap
         return F.when(near, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
             F.concat(done, F.array(piece))
         )
 
-    stretches = F.filter(F.aggregate(pieces, none, join), lambda s: s["last"] - s["first"] >= LEAST_WORDS)
-    return F.transform(stretches, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    return F.aggregate(pieces, none, join)
