@@ -148,5 +148,8 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], grams: in
 
 def drop_unidentified(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """`docs` without the documents that no language can be told for."""
-    lost = identify_language(docs, profiles).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("_lost"))
-    return docs.join(lost.distinct(), docs["doc_id"].eqNullSafe(F.col("_lost")), "left_anti")
+    # A doc_id may be null or repeated; with the text it tells documents apart.
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    found = identify_language(docs.select(key.alias("doc_id"), "text"), profiles)
+    lost = found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("_lost"))
+    return docs.join(lost.distinct(), key == F.col("_lost"), "left_anti")

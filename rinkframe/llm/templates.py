@@ -92,5 +92,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`docs` without the documents that hold a benchmark item."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(F.col("_leaking")), "left_anti")
+    # A doc_id may be null or repeated; with the text it tells documents apart.
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    leaking = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
+    return docs.join(leaking, key == F.col("_leaking"), "left_anti")
