@@ -42,10 +42,13 @@ class FeedContext:
             self._store = store_for(self.spark, self.source_dir)
         return self._store
 
+    def in_seasons(self, df: DataFrame) -> DataFrame:
+        """Rows of the chosen seasons; all rows if none are chosen."""
+        return df if self.seasons is None else df.where(F.col("season").isin([int(s) for s in self.seasons]))
+
     @cached_property
     def game_feed(self) -> DataFrame:
-        feed = read_game_feed(self.spark, self.source_dir)
-        return feed if self.seasons is None else feed.where(F.col("season").isin([int(s) for s in self.seasons]))
+        return self.in_seasons(read_game_feed(self.spark, self.source_dir))
 
     @cached_property
     def player_feed(self) -> DataFrame:

@@ -42,7 +42,7 @@ def ingest_game_documents(spark: SparkSession, source_dir: str, seasons: Sequenc
     """Land the current version of every game, or of those of some seasons, in the games table and return it."""
     ctx = FeedContext(spark, source_dir, seasons=seasons)
     stored = game_store.ingest_game_documents(spark, ctx.game_feed, ctx.store)
-    return stored.select(
+    return ctx.in_seasons(stored).select(
         "game_id", "season", "game_type", "fetched_at", "game_state", "n_plays", "fetch_count", "body"
     )
 
@@ -206,12 +206,12 @@ def game_score_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_shot_table(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
-    """The typed shot table of every current game, written by (season, game type)."""
+    """The typed shot table of every current game, or of those of some seasons, written by (season, game type)."""
     ctx = FeedContext(spark, source_dir, seasons=seasons)
     players = player_store.write_player_dimension(spark, ctx.player_feed, ctx.store)
     shots = shot_ops.build_shot_table(ctx.plays, players)
     shot_ops.write_shots(spark, shots, ctx.games, ctx.store)
-    return shot_ops.read_shots(spark, ctx.store)
+    return shot_ops.read_shots(spark, ctx.store, seasons)
 
 
 def read_shots(
@@ -358,7 +358,7 @@ def goal_rate_by_distance_bin_all_eras(
     """Distance-binned rates over archived and new shots together."""
     ctx = FeedContext(spark, source_dir, seasons=seasons)
     union = archive.union_shots(ctx.shots, archive.migrate_legacy_shot_csv(ctx.legacy_lines))
-    return scoring.goal_rate_by_distance_bin(union)
+    return scoring.goal_rate_by_distance_bin(ctx.in_seasons(union))
 
 
 def goal_rate_by_type_distance(
@@ -575,7 +575,7 @@ def team_shot_map(
     half = ctx.checkpointed(_half(ctx))
     maps = spatial.team_shot_map(half)
     overwrite_partitions(maps, f"{ctx.store}/team_shot_map", ["season"])
-    return spark.read.parquet(f"{ctx.store}/team_shot_map").select(
+    return ctx.in_seasons(spark.read.parquet(f"{ctx.store}/team_shot_map")).select(
         "season", "team", "lat_bin", "depth_bin", "team_rate", "league_rate", "excess",
         "smoothed", "normalized", "band",
     )
