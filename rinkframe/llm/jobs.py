@@ -1,4 +1,4 @@
-"""Runnable corpus jobs of (spark, source_dir) over `documents.parquet` and `benchmark.parquet`.
+"""Runnable corpus jobs of (spark, source_dir) over `documents`, `benchmark` and `embeddings`.
 
 Each returns one row per document unless it says otherwise.
 """
@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkframe.llm import bpe, credentials, language, lines, passages, sharding, simhash, suffixes, templates
+from rinkframe.llm import (
+    bpe, clustering, credentials, language, lines, neighbours, passages, resampling, sharding, simhash, suffixes, templates,
+)
 
 # Documents whose doc_id checksum leaves remainder 0 test the language profiles; the others teach them.
 HELD_OUT_PARTS = 5
@@ -92,3 +94,20 @@ def passage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return passages.repeated_passages(read_documents(spark, source_dir)).select(
         "doc_id", F.size("spans").cast("long").alias("n_removed"), length.alias("removed_chars"), "spans"
     )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest other vectors of each one whose id is divisible by 100."""
+    embeddings = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 100 == 0, count=10)
+
+
+def benchmark_like_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    return resampling.draw_like_target(read_documents(spark, source_dir), benchmark, percent=10, least_words=20)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of each vector, of 16 found in three rounds."""
+    return clustering.centroid_clusters(spark.read.parquet(f"{source_dir}/embeddings.parquet"), clusters=16, rounds=3)
