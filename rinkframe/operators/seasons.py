@@ -1,7 +1,9 @@
-"""Season records: team standings, player statistics and rates by manpower."""
+"""Season records: team standings and ratings, player statistics and rates by manpower."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,10 @@ WIN_POINTS = 2
 BEYOND_REGULATION = ("OT", "SO")
 
 
-def season_standings(games: DataFrame) -> DataFrame:
-    """Teams of each season ranked by points from final regular-season games.
+def team_results(games: DataFrame) -> DataFrame:
+    """Final regular-season games from both sides: team, opponent and goals.
 
-    The side with the higher stated score wins. A win gives two points, a loss
-    in overtime or a shootout one. Games without two teams or a winner are left
-    out; teams with equal points share a rank.
+    Games without two teams or a winner are left out.
     """
     doc = F.from_json("body", schemas.GAME_RESULT)
     final = games.where("game_type = '02' and game_state = 'OFF'").select("season", "game_id", doc.alias("doc"))
@@ -26,19 +26,27 @@ def season_standings(games: DataFrame) -> DataFrame:
     def side(own: str, other: str) -> Column:
         own, other = F.col(f"doc.{own}"), F.col(f"doc.{other}")
         return F.struct(
-            own["id"].alias("team_id"), own["name"]["default"].alias("name"),
+            own["id"].alias("team_id"), own["name"]["default"].alias("name"), other["id"].alias("opponent_id"),
             own["score"].alias("scored"), other["score"].alias("conceded"),
         )
 
     extended = F.coalesce(F.col("doc.gameOutcome.lastPeriodType").isin(*BEYOND_REGULATION), F.lit(False))
-    sides = final.where(
+    return final.where(
         "doc.homeTeam.id is not null and doc.awayTeam.id is not null and doc.homeTeam.score != doc.awayTeam.score"
     ).select(
         "season", "game_id", extended.alias("extended"),
         F.explode(F.array(side("homeTeam", "awayTeam"), side("awayTeam", "homeTeam"))).alias("side"),
     ).select("season", "game_id", "extended", "side.*")
+
+
+def season_standings(games: DataFrame) -> DataFrame:
+    """Teams of each season ranked by points from final regular-season games.
+
+    The side with the higher stated score wins. A win gives two points, a loss
+    in overtime or a shootout one. Teams with equal points share a rank.
+    """
     won = F.col("scored") > F.col("conceded")
-    records = sides.groupBy("season", "team_id").agg(
+    records = team_results(games).groupBy("season", "team_id").agg(
         F.max_by("name", "game_id").alias("team"),
         F.count("*").alias("games"),
         F.count_if(won).alias("wins"),
@@ -53,6 +61,37 @@ def season_standings(games: DataFrame) -> DataFrame:
     )
 
 
+def _solved(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of one season, from one row per team and opponent."""
+    teams, place = np.unique(pairs["team_id"], return_inverse=True)
+    opponent = np.searchsorted(teams, pairs["opponent_id"])
+    met = np.zeros((teams.size, teams.size))
+    np.add.at(met, (place, opponent), pairs["games"])
+    games, margin = met.sum(axis=1), np.bincount(place, pairs["margin"])
+    # rating * (games + 1) = margins + opponents' ratings, the one more being the imagined draw.
+    rating = np.linalg.solve(np.diag(games + 1) - met, margin)
+    return pd.DataFrame({
+        "season": pairs["season"].iloc[0], "team_id": teams, "games": games.astype("int64"),
+        "average_margin": margin / games, "schedule": met @ rating / games, "rating": rating,
+    })
+
+
+def team_ratings(games: DataFrame) -> DataFrame:
+    """Each season's teams by strength, in goals better than an average team.
+
+    A team's rating is the mean, over its games and one imagined draw with a
+    team rated 0, of its margin plus the opponent's rating; `schedule` is the
+    mean rating of those it really met. All ratings of a season depend on each
+    other and are solved at once, from its games summed up by pair of teams.
+    """
+    pairs = team_results(games).groupBy("season", "team_id", "opponent_id").agg(
+        F.count("*").alias("games"), F.sum(F.col("scored") - F.col("conceded")).alias("margin")
+    )
+    return pairs.groupBy("season").applyInPandas(
+        _solved, "season int, team_id long, games long, average_margin double, schedule double, rating double"
+    )
+
+
 # What a play counts for: the statistic, the types of play and the field that names the player.
 PLAYER_ROLES = (
     ("goals", ("goal",), "shooter"),

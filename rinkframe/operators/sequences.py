@@ -1,8 +1,8 @@
-"""Play sequences within a game period: rebounds and counter-attacks.
+"""Play sequences within a game period: rebounds, counter-attacks and possessions.
 
-Both look back from a shot to an earlier play of the same game and period,
-in array order. They are windows partitioned by (game, period), groups whose
-size is bounded by the length of a period.
+All look back from a play to an earlier one of the same game and period, in
+array order. They are windows partitioned by (game, period), groups whose size
+is bounded by the length of a period.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from rinkframe.functions.columns import clock_seconds
 from rinkframe.operators.plays import SHOT_EVENTS
 
 TURNOVERS = ("takeaway", "giveaway")
+ATTEMPTS = ("goal", "shot-on-goal", "missed-shot", "blocked-shot")
 
 
 def with_rebound(shots: DataFrame, window: int = 3) -> DataFrame:
@@ -102,3 +103,43 @@ def rebound_goal_rate(shots: DataFrame, window: int = 3) -> DataFrame:
     return agg.withColumn(
         "goal_rate", F.try_divide(F.col("goals").cast("double"), F.col("shots").cast("double"))
     )
+
+
+def possession_chains(plays: DataFrame) -> DataFrame:
+    """One row per possession: a longest run of plays in which one team has the puck.
+
+    A faceoff starts a possession, a goal or giveaway ends one, and a stoppage
+    parts two. Shootouts are left out. The possessions are numbered and summed up
+    within the same groups, so plays are shuffled once.
+    """
+    in_play = F.col("owner_team_id").isNotNull() & F.col("event_type").isin("faceoff", *TURNOVERS, *ATTEMPTS)
+    order = Window.partitionBy("game_id", "period").orderBy("play_idx")
+    before = F.lag(F.struct("event_type", "owner_team_id", in_play.alias("in_play"))).over(order)
+    goes_on = (
+        before["in_play"] & (before["owner_team_id"] == F.col("owner_team_id"))
+        & ~before["event_type"].isin("goal", "giveaway") & (F.col("event_type") != "faceoff")
+    )
+    numbered = (
+        plays.where("period is not null and period_type is distinct from 'SO'")
+        .where(in_play | (F.col("event_type") == "stoppage"))
+        .select(
+            "game_id", "period", "season", "play_idx", "event_type", "owner_team_id", in_play.alias("in_play"),
+            clock_seconds("time_in_period").alias("clock"), F.coalesce(goes_on, F.lit(False)).alias("goes_on"),
+        )
+        .withColumn("number", F.count_if(~F.col("goes_on")).over(order))
+        .where("in_play")
+    )
+    ends = F.struct("play_idx", "event_type", "clock")
+    return (
+        numbered.groupBy("game_id", "period", "number")
+        .agg(
+            F.min(ends).alias("first"), F.max(ends).alias("last"), F.first("season").alias("season"),
+            F.first("owner_team_id").alias("team_id"), F.count("*").alias("plays"),
+            F.count_if(F.col("event_type").isin(*ATTEMPTS)).alias("attempts"), F.count_if(F.col("event_type") == "goal").alias("goals"),
+        )
+        .select(
+            "game_id", F.col("first.play_idx").alias("first_play_idx"), F.col("last.play_idx").alias("last_play_idx"),
+            "season", "period", "team_id", F.col("first.event_type").alias("start_type"), F.col("last.event_type").alias("end_type"),
+            "plays", "attempts", "goals", (F.col("last.clock") - F.col("first.clock")).alias("seconds"),
+        )
+    )

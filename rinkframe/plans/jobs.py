@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rinkframe.operators import games as game_ops
 from rinkframe.operators import plays as play_ops
-from rinkframe.operators import corrections, expected_goals as chances, scoring, seasons as season_ops, sequences, shots as shot_ops, spatial
+from rinkframe.operators import corrections, expected_goals as chances, profiles, scoring, seasons as season_ops, sequences, shots as shot_ops, spatial
 from rinkframe.plans.context import FeedContext
 from rinkframe.sources import archive, manifest
 from rinkframe.sources import games as game_store
@@ -427,12 +427,24 @@ def season_standings(spark: SparkSession, source_dir: str, seasons: Sequence[int
     return season_ops.season_standings(FeedContext(spark, source_dir, seasons=seasons).games)
 
 
+def team_ratings(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Teams of each season by strength, their opponents' strength counted in."""
+    return season_ops.team_ratings(FeedContext(spark, source_dir, seasons=seasons).games)
+
+
 def player_season_stats(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Each player's season record from all kinds of plays."""
     ctx = FeedContext(spark, source_dir, seasons=seasons)
     return season_ops.player_season_stats(ctx.games, ctx.players)
 
 
+def player_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each player's profile, when it held, and the shots taken under it."""
+    ctx = FeedContext(spark, source_dir)
+    shots = play_ops.filter_shots(ctx.plays)
+    return profiles.player_profile_history(ctx.player_feed, shots, game_store.game_headers(ctx.games))
+
+
 def team_strength_rates(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Each team's shots and goals per hour in each manpower situation."""
     return season_ops.team_strength_rates(FeedContext(spark, source_dir, seasons=seasons).plays)
@@ -480,6 +492,11 @@ def rebound_goal_rate(
     return sequences.rebound_goal_rate(FeedContext(spark, source_dir, seasons=seasons).shots)
 
 
+def possession_chains(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Every possession: how a team won the puck, what it made of it and how it ended."""
+    return sequences.possession_chains(FeedContext(spark, source_dir, seasons=seasons).plays)
+
+
 # ----------------------------------------------------------------- spatial
 
 
@@ -642,6 +659,15 @@ def stream_goal_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.goal_alerts(spark.read.parquet(streams.goal_sightings_path(ctx.store)))
 
 
+def stream_stalled_games(spark: SparkSession, source_dir: str, limit_seconds: int = 180) -> DataFrame:
+    """Silences of live games of more than the limit, as the watch over the feed reports them."""
+    from rinkframe.streaming import feeds as streams
+
+    ctx = FeedContext(spark, source_dir)
+    _await(streams.stream_stalled_games(spark, source_dir, ctx.store, limit_seconds))
+    return spark.read.parquet(streams.stalled_games_path(ctx.store, limit_seconds))
+
+
 # ----------------------------------------------------------------- refresh
 
 

@@ -143,6 +143,7 @@ PLAYER_PROFILE = _struct(
     ("lastName", _named_text()),
     ("position", T.StringType()),
     ("currentTeamId", T.LongType()),
+    ("sweaterNumber", T.IntegerType()),
 )
 
 # ------------------------------------------------------------- stored tables
