@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rinkframe.operators import games as game_ops
 from rinkframe.operators import plays as play_ops
-from rinkframe.operators import corrections, expected_goals as chances, profiles, scoring, seasons as season_ops, sequences, shots as shot_ops, spatial
+from rinkframe.operators import corrections, expected_goals as chances, fields, profiles, scoring, seasons as season_ops
+from rinkframe.operators import sequences, shots as shot_ops, spatial, win_probability, zones
 from rinkframe.plans.context import FeedContext
 from rinkframe.sources import archive, manifest
 from rinkframe.sources import games as game_store
@@ -133,6 +134,11 @@ def feed_fetch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def feed_field_profile(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Every field that game documents hold, with its types and how often it occurs each season."""
+    return fields.feed_field_profile(FeedContext(spark, source_dir, seasons=seasons).games)
+
+
 # ------------------------------------------------------------------- plays
 
 
@@ -331,6 +337,11 @@ def expected_goals(spark: SparkSession, source_dir: str, holdout_season: int = 2
     return chances.expected_goals(FeedContext(spark, source_dir).shots, holdout_season)
 
 
+def game_win_probability(spark: SparkSession, source_dir: str, holdout_season: int = 2023) -> DataFrame:
+    """The home team's chance of winning after every play, learned from the seasons before `holdout_season`."""
+    return win_probability.game_win_probability(FeedContext(spark, source_dir).games, holdout_season)
+
+
 def rank_shot_types(
     spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None
 ) -> DataFrame:
@@ -598,6 +609,11 @@ def team_shot_map(
     )
 
 
+def shot_hot_zones(spark: SparkSession, source_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """Connected areas from which each team shoots clearly more, or less, than the league."""
+    return zones.shot_hot_zones(team_shot_map(spark, source_dir, seasons))
+
+
 # --------------------------------------------------------------- streaming
 
 
