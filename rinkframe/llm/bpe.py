@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 # Splits a text into the pre-tokens that merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Pre-tokens whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+# Pre-tokens whose ids a worker remembers before it starts afresh, about 200 bytes each.
+REMEMBERED = 300_000
+# Longer pre-tokens are rare and not remembered.
+REMEMBERED_CHARS = 64
 # Longer texts are split in parts, at places where a pre-token begins anyway.
 PART_CHARS = 1 << 19
 # Rows encoded at a time, which bounds the memory of token lists.
@@ -160,7 +162,9 @@ class _Remembered(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> bytes:
-        packed = self[piece] = array("i", self.vocabulary.encode(piece.encode())).tobytes()
+        packed = array("i", self.vocabulary.encode(piece.encode())).tobytes()
+        if len(piece) <= REMEMBERED_CHARS:
+            self[piece] = packed
         return packed
 
 
@@ -179,10 +183,13 @@ class Encoder:
             ids.frombytes(b"".join(map(self.known.__getitem__, self.split(part))))
 
 
-def encode_texts(docs: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_PATTERN, decoded: bool = False
+) -> DataFrame:
     """(`doc_id`, `ids`) per row of `docs`; a null text counts as empty.
 
-    The vocabulary, whose size the rank file fixes, is broadcast. A worker keeps
+    With `decoded`, the bytes that the ids stand for follow, as `decode_ids`
+    gives them, without another pass through Python. The vocabulary, whose size the rank file fixes, is broadcast. A worker keeps
     its copy between tasks, and with it the pre-tokens it has merged.
     """
     encoder = Encoder(Vocabulary(read_ranks(rank_file or default_rank_file())), pattern)
@@ -198,9 +205,15 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None, pattern: str = S
                     encoder.encode_into(text.as_py() or "", ids)
                     ends.append(len(ids))
                 lists = pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(ids, np.int32))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
+                columns = {"doc_id": batch["doc_id"], "ids": lists}
+                if decoded:
+                    token = encoder.vocabulary.tokens.__getitem__
+                    texts = [b"".join(map(token, ids[start:end])) for start, end in zip(ends, ends[1:])]
+                    columns["decoded"] = pa.array(texts, pa.binary())
+                yield pa.record_batch(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + ", decoded binary" * decoded
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:

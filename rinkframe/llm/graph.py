@@ -44,6 +44,12 @@ def spanning_forest(size: int, near: Near) -> list[tuple[int, int]]:
     return links
 
 
+def bits_apart(prints: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits `prints`, of one or several integers each, differ from `other`."""
+    differing = np.bitwise_count(prints ^ other)
+    return differing if prints.ndim == 1 else differing.sum(axis=-1)
+
+
 def near_prints_forest(prints: np.ndarray, max_bits: int, near: Near) -> list[tuple[int, int]]:
     """`spanning_forest` of fingerprints, for a `near` that only holds within `max_bits` bits.
 
@@ -51,8 +57,8 @@ def near_prints_forest(prints: np.ndarray, max_bits: int, near: Near) -> list[tu
     sets them aside before the search goes item by item.
     """
     close = [
-        np.count_nonzero(np.bitwise_count(prints[at:at + 256, None] ^ prints) <= max_bits, axis=1) > 1
-        for at in range(0, prints.size, 256)
+        np.count_nonzero(bits_apart(prints, prints[at:at + 256, None]) <= max_bits, axis=1) > 1
+        for at in range(0, len(prints), 256)
     ]
     kept = np.flatnonzero(np.concatenate(close))
     links = spanning_forest(kept.size, lambda node, rest: near(int(kept[node]), kept[rest]))

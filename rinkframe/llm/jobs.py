@@ -34,8 +34,7 @@ def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:
     """Number and digest of each document's tokens, and the digest of what they decode to."""
-    encoded = bpe.encode_texts(read_documents(spark, source_dir), rank_file)
-    return bpe.decode_ids(encoded, rank_file).select(
+    return bpe.encode_texts(read_documents(spark, source_dir), rank_file, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -13,6 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,6 +147,21 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], grams: in
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def with_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+    """`docs` without the documents that no language can be told for; where `lang` is null, the one found fills it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identifier = Identifier(profiles, PROFILE_GRAMS)
+        for batch in batches:
+            found = [identifier.predict(text.as_py())[0] for text in batch["text"]]
+            if "lang" in batch.schema.names:
+                given = batch["lang"]
+                batch = batch.set_column(batch.schema.get_field_index("lang"), "lang", pc.coalesce(given, pa.array(found, given.type)))
+            yield batch.filter(pa.array([lang != UNKNOWN for lang in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def drop_unidentified(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """`docs` without the documents that no language can be told for."""
     # A doc_id may be null or repeated; with the text it tells documents apart.

@@ -128,7 +128,13 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, max_bits:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """`docs` without the near duplicates: of each group the smallest doc_id stays."""
-    groups = near_duplicate_components(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """`docs` with exactly one row of each group of near duplicates, one with the smallest doc_id.
+
+    A null doc_id counts as the smallest. Rows are told apart by doc_id and text,
+    so equal rows leave one.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_components(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    named = groups.join(docs.select(key.alias("_kept"), F.col("doc_id").alias("named")), F.col("doc_id") == F.col("_kept"))
+    kept = named.groupBy("component_id").agg(F.min(F.struct("named", "_kept"))["_kept"].alias("_kept"))
+    return docs.withColumn("_kept", key).join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).select(*docs.columns)

@@ -26,6 +26,12 @@ def places_within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def distinct_sorted(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order. `np.unique` may hash them first, which takes far longer for many values."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if values.size else values
+
+
 def ordered_hash(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One hash for each group of neighbouring `values`, which depends on their order."""
     if not sizes.size:
