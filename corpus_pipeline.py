@@ -17,8 +17,8 @@ from rinkframe.session import checkpoint_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents without text in any language; profiles are learned from the labelled ones."""
-    return language.drop_unidentified(docs, language.learn_profiles(docs))
+    """Fills in missing languages and drops documents that have none; profiles are learned from the labelled ones."""
+    return language.with_language(docs, language.learn_profiles(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
-    decoded = bpe.decode_ids(bpe.encode_texts(docs))
-    return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("text_sha256"))
+    return bpe.encode_texts(docs, decoded=True).select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("text_sha256"))
 
 
 STAGES = [
