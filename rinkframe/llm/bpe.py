@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pre-tokens whose ids a worker remembers before it starts afresh, about 200 bytes each.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 # Longer pre-tokens are rare and not remembered.
 REMEMBERED_CHARS = 64
 # Longer texts are split in parts, at places where a pre-token begins anyway.

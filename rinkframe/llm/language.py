@@ -152,7 +152,8 @@ def with_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(profiles, PROFILE_GRAMS)
-        for batch in batches:
+        # Few rows at a time, so that a second copy of the texts never gets large.
+        for batch in (whole.slice(start, 256) for whole in batches for start in range(0, whole.num_rows, 256)):
             found = [identifier.predict(text.as_py())[0] for text in batch["text"]]
             if "lang" in batch.schema.names:
                 given = batch["lang"]
