@@ -115,15 +115,23 @@ def _piece_table(rows: DataFrame, rows_at_once: int = 64) -> DataFrame:
 
 
 def _similar_links(group: dict[str, np.ndarray]) -> list[tuple[int, int]]:
-    sets = [{tuple(words[k:k + SHINGLE_WORDS]) for k in range(len(words) - SHINGLE_WORDS + 1)} for words in map(str.split, group["text"])]
+    """Links between pieces with a Jaccard similarity of 0.8; one look at all shingles compares a piece with all others."""
+    numbers: dict[tuple[str, ...], int] = {}
+    shingles = [
+        sorted({numbers.setdefault(tuple(words[k:k + SHINGLE_WORDS]), len(numbers)) for k in range(len(words) - SHINGLE_WORDS + 1)})
+        for words in map(str.split, group["text"])
+    ]
+    sizes = np.array([len(own) for own in shingles])
+    flat, owners = np.concatenate(shingles).astype(np.int64), np.repeat(np.arange(sizes.size), sizes)
+    # Pieces that hold each shingle, one shingle after the other.
+    holders, ends = owners[np.argsort(flat, kind="stable")], np.cumsum(np.bincount(flat, minlength=len(numbers)))
 
     def near(node: int, rest: np.ndarray) -> np.ndarray:
-        own = sets[node]
-        shared = np.array([len(own & sets[other]) for other in rest])
-        total = np.array([len(sets[other]) for other in rest]) + len(own) - shared
-        return shared >= LEAST_SIMILARITY * total
+        holding = [holders[ends[own - 1] if own else 0:ends[own]] for own in shingles[node]]
+        shared = np.bincount(np.concatenate([*holding, holders[:0]]), minlength=sizes.size)[rest]
+        return shared >= LEAST_SIMILARITY * (sizes[rest] + sizes[node] - shared)
 
-    return spanning_forest(len(sets), near)
+    return spanning_forest(sizes.size, near)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
