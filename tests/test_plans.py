@@ -42,3 +42,8 @@ def test_season_filter_prunes_stored_games(spark, tiny):
     plan = df._jdf.queryExecution().executedPlan().toString()
     filters = [line.split("PartitionFilters: ")[1] for line in plan.splitlines() if "PartitionFilters: [" in line]
     assert filters and all("= 2016)" in f for f in filters)
+
+
+def test_exported_shots_are_read_from_the_feed_once(spark, tiny):
+    assert jobs.build_shot_table(spark, tiny).inputFiles()
+    assert not jobs.export_shot_csv(spark, tiny).inputFiles()
